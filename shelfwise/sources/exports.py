@@ -65,15 +65,19 @@ def append_tracker(ranked: DataFrame, tracker_path: str) -> DataFrame:
 
 
 def write_pool_csv(pool: DataFrame, path: str) -> None:
-    """A review pool as comma-separated text with a header line."""
+    """A review pool as comma-separated text with a header line; white space
+    inside values is kept (statuses differ by a leading space)."""
     (pool.select("client_id", "track_item", "asin", "total_sales")
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_pool_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved review pool (CSV with header) into typed columns; empty
     sales fields read as NULL."""
     return (spark.read.schema(POOL_SCHEMA).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(path))
 
 

@@ -69,6 +69,7 @@ def follow_chains(starts: DataFrame, next_links: DataFrame, fetched_ok: DataFram
     next URL was fetched successfully and is new to that chain."""
     n = _partitions(next_links)
     nexts = checkpoint(next_links.select("url", "next_url").distinct().repartition(n, "url"))
+    fetched_ok = checkpoint(fetched_ok.select("url").distinct().repartition(n, "url"))
     visited = checkpoint(starts.select("start_url").distinct()
                          .select("start_url", F.col("start_url").alias("url"),
                                  F.lit(0).alias("depth")))

@@ -16,6 +16,7 @@ from shelfwise.operators import assets as asset_ops
 from shelfwise.operators import extract as X
 from shelfwise.operators import graph
 from shelfwise.sources import ledger as ledger_src
+from shelfwise.sources.storage import checkpoint
 from shelfwise.sources.tables import read_table
 
 # Listing start pages of the dealer and realty sites (URL endings).
@@ -192,7 +193,7 @@ def pagination(pages: DataFrame, starts: DataFrame,
     successful fetch."""
     latest = X.latest_pages(pages).withColumn("http_status", F.lit(200))
     links = X.listing_links(latest).withColumnRenamed("url", "link")
-    typed = links.join(latest.select("page_id", "url"), "page_id")
+    typed = checkpoint(links.join(latest.select("page_id", "url"), "page_id"))
     nexts = typed.where(F.col("kind") == "next").select("url", F.col("link").alias("next_url"))
     details = typed.where(F.col("kind") == "detail").select(
         "url", F.col("link").alias("detail_url"))

@@ -60,10 +60,12 @@ def link_kind(dst: Column) -> Column:
 
 def snake_case_name(name: str) -> str:
     """An underscore before every capital that is not the first character,
-    then lower case: 'ClientId' -> 'client_id', 'ClientID' -> 'client_i_d'."""
+    then lower case, then each double underscore read as one:
+    'ClientId' -> 'client_id', 'First_Name' -> 'first_name',
+    'ClientID' -> 'client_i_d'."""
     out = []
     for i, ch in enumerate(name):
         if i > 0 and ch.isupper():
             out.append("_")
         out.append(ch.lower())
-    return "".join(out)
+    return "".join(out).replace("__", "_")

@@ -66,30 +66,40 @@ def follow_chains(starts: DataFrame, next_links: DataFrame, fetched_ok: DataFram
 
     starts: (start_url); next_links: (url, next_url), one per page;
     fetched_ok: (url) with a successful fetch.  A chain goes on while the
-    next URL was fetched successfully and is new to that chain."""
+    next URL was fetched successfully and is new to that chain.
+
+    Every page has at most one successor, so the chains are walked by
+    pointer doubling: round k knows each chain's first 2^k positions and a
+    jump table of 2^k-step successors; joining the two adds the next 2^k
+    positions, and squaring the table doubles the step.  A chain of L pages
+    takes about log2(L) rounds instead of L.  Positions after a chain's first
+    repeated page are all repeats (it is then inside a cycle), so only first
+    visits are kept, and the loop ends when a round brings no unseen page."""
     n = _partitions(next_links)
-    nexts = checkpoint(next_links.select("url", "next_url").distinct().repartition(n, "url"))
-    fetched_ok = checkpoint(fetched_ok.select("url").distinct().repartition(n, "url"))
-    visited = checkpoint(starts.select("start_url").distinct()
+    succ = (next_links.select("url", F.col("next_url").alias("to"))
+            .join(fetched_ok.select(F.col("url").alias("to")), "to", "left_semi")
+            .distinct())
+    jump = checkpoint(succ.repartition(n, "url"))
+    reached = checkpoint(starts.select("start_url").distinct()
                          .select("start_url", F.col("start_url").alias("url"),
                                  F.lit(0).alias("depth")))
-    frontier = visited
-    level = 0
+    step = 1
     while True:
-        level += 1
-        if level > max_levels:
+        if step > max_levels:
             raise TraversalLimitError(f"pagination passed {max_levels} pages")
-        step = (frontier.join(nexts, "url")
-                .select("start_url", F.col("next_url").alias("url"))
-                .join(fetched_ok.select("url"), "url", "left_semi")
-                .join(visited.select("start_url", "url"), ["start_url", "url"], "left_anti")
-                .distinct().withColumn("depth", F.lit(level)))
-        step = checkpoint(step)
-        if step.isEmpty():
+        window = (reached.join(jump, "url")
+                  .select("start_url", F.col("to").alias("url"),
+                          (F.col("depth") + F.lit(step)).alias("depth")))
+        fresh = checkpoint(window.join(reached.select("start_url", "url"),
+                                       ["start_url", "url"], "left_anti")
+                           .groupBy("start_url", "url").agg(F.min("depth").alias("depth")))
+        if fresh.isEmpty():
             break
-        visited = checkpoint(visited.unionByName(step))
-        frontier = step
-    return visited
+        reached = checkpoint(reached.unionByName(fresh))
+        twice = jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.url"))
+        jump = checkpoint(twice.select(F.col("a.url").alias("url"), F.col("b.to").alias("to")))
+        step *= 2
+    return reached
 
 
 def chain_details(chain: DataFrame, detail_links: DataFrame) -> DataFrame:

@@ -176,3 +176,32 @@ def test_collect_sprites_second_run_adds_nothing(spark, tmp_path):
     store = str(tmp_path / "sprites")
     first = harvest.collect_sprites(spark, ROOT, store).count()
     assert harvest.collect_sprites(spark, ROOT, store).count() == first > 0
+
+
+def test_follow_chains_matches_sequential_walk(spark):
+    import random
+
+    rng = random.Random(11)
+    nodes = [f"n{i}" for i in range(120)]
+    succ = {v: rng.choice(nodes) for v in nodes if rng.random() < 0.9}
+    for i in range(40):
+        succ[f"long{i}"] = f"long{i + 1}"
+    fetched = {v for v in nodes if rng.random() < 0.95} | {f"long{i}" for i in range(41)}
+    starts = ["n0", "n5", "n17", "long0", "missing"]
+
+    want = set()
+    for s in starts:
+        seen, v, d = set(), s, 0
+        while True:
+            seen.add(v)
+            want.add((s, v, d))
+            nxt = succ.get(v)
+            if nxt is None or nxt not in fetched or nxt in seen:
+                break
+            v, d = nxt, d + 1
+
+    got = graph.follow_chains(
+        spark.createDataFrame([(s,) for s in starts], "start_url string"),
+        spark.createDataFrame(list(succ.items()), "url string, next_url string"),
+        spark.createDataFrame([(v,) for v in fetched], "url string"))
+    assert {(r.start_url, r.url, r.depth) for r in got.collect()} == want

@@ -7,8 +7,9 @@ tasks instead:
 
 1. range-partition the rows on ``(group keys, order keys)``; Spark samples the
    keys, so one hot group is cut into many contiguous slices;
-2. tag each row with its slice (the partition it landed in) and run the
-   window per ``(group, slice)``, which is bounded by one slice's size;
+2. tag each row with its slice (the partition it landed in), checkpoint
+   the tagged rows so every later branch sees the same slice ids, and run
+   the window per ``(group, slice)``, which is bounded by one slice's size;
 3. sum each ``(group, slice)`` and turn those few rows into per-slice offsets
    (and the group total) with a window over the small slice table;
 4. add the offset back with an equi-join on ``(group, slice)``; the big side
@@ -26,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.sources.storage import checkpoint
+
 _SLICE = "_slice"
 _LOCAL = "_local_running"
 
@@ -46,9 +49,11 @@ def running_sum(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Colum
     group_cols = [F.col(c) for c in group_by]
     n = _num_slices(df, num_slices)
     with_value = df.withColumn("_value", value)
-    ranged = (with_value
-              .repartitionByRange(n, *group_cols, *order_by)
-              .withColumn(_SLICE, F.spark_partition_id()))
+    # The slice id depends on sampled range bounds; checkpointing pins it, so
+    # the window branch and the offset branch below agree on every row.
+    ranged = checkpoint(with_value
+                        .repartitionByRange(n, *group_cols, *order_by)
+                        .withColumn(_SLICE, F.spark_partition_id()))
 
     local_window = (Window.partitionBy(*group_cols, F.col(_SLICE))
                     .orderBy(*order_by)

@@ -79,7 +79,8 @@ def scope_clients(active: DataFrame, only=None, exclude=None,
             base = active
     else:
         base = active
-    exclude_df = _id_frame(spark, exclude)
+    exclude_df = None if exclude is None or (
+        not isinstance(exclude, DataFrame) and not list(exclude)) else _id_frame(spark, exclude)
     if exclude_df is not None:
         base = base.join(exclude_df.where(F.col("client_id").isNotNull()),
                          "client_id", "left_anti")

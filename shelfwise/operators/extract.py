@@ -105,12 +105,18 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """Per URL, its latest successful fetch (greatest fetched_at, then page_id)
     and the number of fetches of any status.
 
-    A max over a struct is aggregated map-side first, so a URL fetched very
-    many times is still reduced in parallel."""
-    latest = F.max(F.when(ok_fetch(pages), F.struct("fetched_at", "page_id", "html")))
-    agg = pages.groupBy("url").agg(latest.alias("m"), F.count(F.lit(1)).alias("fetches"))
-    return (agg.where(F.col("m").isNotNull())
-            .select("url", "m.page_id", "m.fetched_at", "m.html", "fetches"))
+    The choice is made on (url, fetched_at, page_id) alone, aggregated
+    map-side, so a URL fetched very many times is reduced in parallel and no
+    page body goes through an aggregation buffer; the bodies of the chosen
+    fetches are then taken with one join on the unique page_id."""
+    latest = F.max(F.when(ok_fetch(pages), F.struct("fetched_at", "page_id")))
+    chosen = (pages.groupBy("url").agg(latest.alias("m"), F.count(F.lit(1)).alias("fetches"))
+              .where(F.col("m").isNotNull())
+              .select("url", F.col("m.page_id").alias("page_id"),
+                      F.col("m.fetched_at").alias("fetched_at"), "fetches"))
+    bodies = pages.select("page_id", "html")
+    return (chosen.join(bodies, "page_id")
+            .select("url", "page_id", "fetched_at", "html", "fetches"))
 
 
 def fetch_outcomes(pages: DataFrame) -> DataFrame:

@@ -299,3 +299,58 @@ def property_record(url: str, html: str) -> Iterator[tuple]:
     for k, v in zip(labels, values):
         details[k] = v
     yield address, list(details.keys()), list(details.values())
+
+
+# --- general element selection ----------------------------------------------------------
+
+def element_rule(tag: str | None = None, attrs: dict[str, str] | None = None,
+                 attr_patterns: dict[str, str] | None = None, class_token: str | None = None,
+                 within: dict | None = None, value: str = "text", first: bool = False):
+    """Build a per-page rule selecting elements and yielding (pos, value).
+
+    Elements are matched by ``tag``, exact attribute values (``attrs``),
+    attribute regular expressions searched anywhere in the value
+    (``attr_patterns``) and a class token.  ``within`` (the same keywords)
+    picks the first container to search in.  ``value`` is 'text' (all text,
+    trimmed), 'own_text' (direct text nodes joined) or an attribute name;
+    elements lacking that attribute are skipped.  ``first`` keeps only the
+    first match.  Positions count yielded values from 1 in document order."""
+    compiled = {k: re.compile(v) for k, v in (attr_patterns or {}).items()}
+
+    def matches(el: Element) -> bool:
+        if tag is not None and el.tag != tag:
+            return False
+        for k, v in (attrs or {}).items():
+            if el.attrs.get(k) != v:
+                return False
+        for k, pattern in compiled.items():
+            if k not in el.attrs or not pattern.search(el.attrs[k]):
+                return False
+        return class_token is None or el.has_class(class_token)
+
+    container_rule = element_rule(**within) if within else None
+
+    def rule(url: str, html: str) -> Iterator[tuple]:
+        root = parse_html(html)
+        scope = root
+        if container_rule is not None:
+            scope = container_rule.find_first(root)
+            if scope is None:
+                return
+        pos = 0
+        for el in scope.find_all(pred=matches):
+            if value == "text":
+                out = el.text().strip()
+            elif value == "own_text":
+                out = "".join(el.texts())
+            elif value in el.attrs:
+                out = el.attrs[value]
+            else:
+                continue
+            pos += 1
+            yield pos, out
+            if first:
+                return
+
+    rule.find_first = lambda root: root.find(pred=matches)
+    return rule

@@ -99,6 +99,15 @@ def rejects(extracted: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) ->
     return extracted.where(F.col("error").isNotNull()).select(*keep, "error")
 
 
+def extract_elements(pages: DataFrame, **selector) -> DataFrame:
+    """(page_id, url, pos, value) for the elements a selector picks on every
+    successful page; see :func:`shelfwise.functions.extractors.element_rule`
+    for the selector keywords."""
+    rows = run_extractor(successful(pages), ex.element_rule(**selector),
+                         [("pos", T.IntegerType()), ("value", T.StringType())])
+    return records(rows)
+
+
 # --- page selection ------------------------------------------------------------------
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -200,6 +209,22 @@ def crawl_fetch_summary(pages: DataFrame) -> DataFrame:
         F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch"))
 
 
+def site_fetch_timeline(pages: DataFrame) -> DataFrame:
+    """Per host and month of fetch: fetches, successes, failures, distinct
+    URLs and URLs fetched more than once in that month, to see how the crawl
+    covered each site over time.  Aggregated per URL first, then per host."""
+    month = F.trunc(F.col("fetched_at").cast("date"), "month")
+    per_url = (pages.select(url_host(F.col("url")).alias("host"), month.alias("month"), "url",
+                            ok_fetch(pages).alias("ok"), "http_status")
+               .groupBy("host", "month", "url")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("ok")).alias("ok"),
+                    F.count_if(F.col("http_status") != OK_STATUS).alias("failed")))
+    return per_url.groupBy("host", "month").agg(
+        F.sum("n").cast("long").alias("fetches"), F.sum("ok").cast("long").alias("ok"),
+        F.sum("failed").cast("long").alias("failed"), F.count(F.lit(1)).alias("urls"),
+        F.count_if(F.col("n") > 1).alias("refetched_urls"))
+
+
 def approx_site_page_counts(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per host of the crawl: estimated distinct URLs fetched and distinct
     links pointing at it, from mergeable HyperLogLog++ sketches."""

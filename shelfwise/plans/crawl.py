@@ -101,6 +101,11 @@ def crawl_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
     return X.crawl_fetch_summary(_pages(spark, root))
 
 
+def site_fetch_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and month: how the crawl covered each site over time."""
+    return X.site_fetch_timeline(_pages(spark, root))
+
+
 def approx_site_page_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per host: estimated distinct URLs fetched and linked."""
     return X.approx_site_page_counts(_pages(spark, root))
@@ -268,3 +273,16 @@ SELECT p.host, COUNT(*) AS fetches, COUNT(DISTINCT p.url) AS urls,
        (SELECT COUNT(*) FROM per_url u WHERE u.host = p.host AND u.n > 1) AS refetched_urls,
        MIN(fetched_at) AS first_fetch, MAX(fetched_at) AS last_fetch
 FROM p GROUP BY p.host"""
+
+SITE_FETCH_TIMELINE_SQL = """
+WITH p AS (SELECT lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:@]*)', 1)) AS host,
+                  CAST(date_trunc('month', fetched_at) AS DATE) AS month, url, http_status,
+                  http_status = 200 AND html IS NOT NULL AND length(html) > 0 AS ok
+           FROM crawl_pages),
+per_url AS (SELECT host, month, url, COUNT(*) AS n, COUNT(*) FILTER (WHERE ok) AS ok,
+                   COUNT(*) FILTER (WHERE http_status <> 200) AS failed
+            FROM p GROUP BY host, month, url)
+SELECT host, month, SUM(n)::BIGINT AS fetches, SUM(ok)::BIGINT AS ok,
+       SUM(failed)::BIGINT AS failed, COUNT(*) AS urls,
+       COUNT(*) FILTER (WHERE n > 1) AS refetched_urls
+FROM per_url GROUP BY host, month"""

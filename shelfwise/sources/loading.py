@@ -279,3 +279,37 @@ def _regex_literal(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+# --- external databases -------------------------------------------------------------------------
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read an external table over JDBC.  With a numeric ``partition_column``
+    and bounds, the read is split into ``num_partitions`` range queries that
+    run in parallel instead of one connection pulling the whole table."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("a partitioned read needs bounds and a partition count")
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    return reader.load()
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str],
+               mode: str = "append", dtypes: Mapping[str, str] | None = None,
+               batch_size: int = 16384) -> None:
+    """Write to an external table over JDBC in batches of ``batch_size`` rows
+    per round trip; modes and type overrides as :func:`write_table`."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
+    writer = (apply_types(df, dtypes).write.format("jdbc").mode(WRITE_MODES[mode])
+              .option("url", url).option("dbtable", table).option("batchsize", batch_size))
+    for key, value in properties.items():
+        writer = writer.option(key, value)
+    writer.save()

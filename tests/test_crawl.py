@@ -26,6 +26,7 @@ CASES = [
     (crawl.image_format, crawl.IMAGE_FORMAT_SQL),
     (crawl.latest_pages, crawl.LATEST_PAGES_SQL),
     (crawl.crawl_fetch_summary, crawl.CRAWL_FETCH_SUMMARY_SQL),
+    (crawl.site_fetch_timeline, crawl.SITE_FETCH_TIMELINE_SQL),
 ]
 
 

@@ -129,3 +129,17 @@ def test_seed_categories_first_empty_class_list():
         "https://w.wikihub.example/index.php?title=Special%3ACategories&from=character", html))
     assert got == [("https://w.wikihub.example/wiki/Category:Hero_Characters",),
                    ("https://w.wikihub.example/wiki/Category:Art_Gallery",)]
+
+
+def test_element_rule_selects_by_tag_attr_pattern_and_container():
+    html = ('<div id="nav"><a class="x" href="/n1">n</a></div>'
+            '<div id="main"><a class="x y" href="/wiki/A">a</a><a href="/wiki/B">b</a>'
+            '<a class="x" href="/other">c</a><span class="x">text <b>bold</b></span></div>')
+    rule = ex.element_rule(tag="a", class_token="x", attr_patterns={"href": "^/wiki/"},
+                           within={"tag": "div", "attrs": {"id": "main"}}, value="href")
+    assert list(rule("u", html)) == [(1, "/wiki/A")]
+    texts = ex.element_rule(class_token="x", within={"attrs": {"id": "main"}})
+    assert list(texts("u", html)) == [(1, "a"), (2, "c"), (3, "text bold")]
+    first = ex.element_rule(tag="a", value="href", first=True)
+    assert list(first("u", html)) == [(1, "/n1")]
+    assert list(ex.element_rule(tag="a", within={"attrs": {"id": "none"}})("u", html)) == []

@@ -128,3 +128,29 @@ def test_union_history_rejects_batch_without_keys(spark):
 def test_share_label():
     assert ops.share_label(Decimal("0.95")) == "Top 95%"
     assert ops.share_label(0.57) == "Top 57%"
+
+
+def test_export_rerun_replaces_and_later_run_excludes(spark, tmp_path):
+    from shelfwise.sources import exports
+
+    root = str(tmp_path / "exports")
+    first = jobs.priority_items(spark, ROOT, run_date="2023-01-09", export_root=root)
+    n = first.count()
+    jobs.priority_items(spark, ROOT, run_date="2023-01-09", export_root=root)
+    written = exports.read_exports(spark, root)
+    assert written.count() == n
+    later = jobs.priority_items(spark, ROOT, run_date="2023-04-10", export_root=root)
+    earlier_pairs = {(r.client_id, r.asin) for r in first.collect()}
+    assert earlier_pairs.isdisjoint({(r.client_id, r.asin) for r in later.collect()})
+    dates = {r.batch_date.isoformat() for r in exports.read_exports(spark, root).collect()}
+    assert dates <= {"2023-01-09", "2023-04-10"} and "2023-01-09" in dates
+
+
+def test_snapshot_is_reused_when_sources_change(spark, tmp_path):
+    snaps = str(tmp_path / "snapshots")
+    saved = {tuple(r) for r in jobs.snapshot_or_compute(spark, ROOT, "2023-01-09", snaps).collect()}
+    other = data_root("sf0.001")
+    again = {tuple(r) for r in jobs.snapshot_or_compute(spark, other, "2023-01-09", snaps).collect()}
+    assert again == saved
+    fresh = {tuple(r) for r in jobs.snapshot_or_compute(spark, other, "2023-02-01", snaps).collect()}
+    assert fresh == {tuple(r) for r in jobs.review_pool(spark, other).collect()}

@@ -8,7 +8,6 @@ validation runs against the tag table without collecting it.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +24,6 @@ EXCLUDED_CLIENT_TYPE = 10
 # A requested date must read as year-month-day with 1-2 digit month and day.
 DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
-FACT_COLUMNS = ("asin", "tld", "week_beginning", "sales_1p", "sales_3p", "units_1p",
-                "units_3p", "glance_views", "loaded_at")
-
-
 class InvalidRequestError(ValueError):
     """Raised when requested tags, markets or dates fail validation."""
 
@@ -219,8 +214,3 @@ def approx_tag_reach(tags_table: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("tld", "tag")
             .agg(F.greatest(F.approx_count_distinct("asin", rsd), F.lit(1))
                  .cast("long").alias("products_est")))
-
-
-def week_start(date: dt.date) -> dt.date:
-    """The Monday of the week holding ``date``."""
-    return date - dt.timedelta(days=date.weekday())

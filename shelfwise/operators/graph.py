@@ -28,6 +28,9 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+COMPACT_EVERY = 8
+
+
 def category_walk(seeds: DataFrame, edges: DataFrame,
                   max_levels: int = DEFAULT_MAX_LEVELS) -> DataFrame:
     """Everything reachable from the seeds, with its fewest category hops.
@@ -35,7 +38,11 @@ def category_walk(seeds: DataFrame, edges: DataFrame,
     seeds: (site, url) category URLs, depth 0.
     edges: (src, dst, kind) with kind 'category' or 'page'.
     Only categories are expanded; a category without edges yields nothing.
-    Returns distinct (site, url, kind, depth)."""
+    Returns distinct (site, url, kind, depth).
+
+    Each level is checkpointed once; what was reached is the union of the
+    checkpointed levels, folded into one checkpoint every few levels so the
+    plan stays small however deep the graph is."""
     n = _partitions(edges)
     edge_tab = checkpoint(edges.select("src", "dst", "kind").distinct().repartition(n, "src"))
     reached = checkpoint(seeds.select("site", "url").distinct()
@@ -51,12 +58,16 @@ def category_walk(seeds: DataFrame, edges: DataFrame,
                 .select("site", F.col("dst").alias("url"), "kind").distinct())
         new = checkpoint(step.join(reached.select("site", "url"), ["site", "url"], "left_anti")
                          .withColumn("depth", F.lit(level)))
-        if new.isEmpty():
+        counts = new.agg(F.count(F.lit(1)).alias("all"),
+                         F.count_if(F.col("kind") == "category").alias("categories")).first()
+        if counts["all"] == 0:
             break
-        reached = checkpoint(reached.unionByName(new))
-        frontier = new.where(F.col("kind") == "category").select("site", "url")
-        if frontier.isEmpty():
+        reached = reached.unionByName(new)
+        if level % COMPACT_EVERY == 0:
+            reached = checkpoint(reached)
+        if counts["categories"] == 0:
             break
+        frontier = new.where(F.col("kind") == "category").select("site", "url")
     return reached
 
 

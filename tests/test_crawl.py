@@ -206,3 +206,11 @@ def test_follow_chains_matches_sequential_walk(spark):
         spark.createDataFrame(list(succ.items()), "url string, next_url string"),
         spark.createDataFrame([(v,) for v in fetched], "url string"))
     assert {(r.start_url, r.url, r.depth) for r in got.collect()} == want
+
+
+def test_category_walk_deep_chain_compacts(spark):
+    seeds = spark.createDataFrame([("S", "c0")], "site string, url string")
+    chain = [(f"c{i}", f"c{i + 1}", "category") for i in range(20)]
+    edges = _edges(spark, [*chain, ("c20", "page", "page"), ("c20", "c3", "category")])
+    depth = {r.url: r.depth for r in graph.category_walk(seeds, edges).collect()}
+    assert len(depth) == 22 and depth["c20"] == 20 and depth["page"] == 21

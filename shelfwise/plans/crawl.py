@@ -227,7 +227,7 @@ def site_image_inventory(spark: SparkSession, root: str) -> DataFrame:
                                           read_table(spark, root, "image_blobs"))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------------
+# --- Expected results as SQL (DuckDB) ----------------------------------------------------------
 
 URL_LEDGER_SQL = """
 SELECT DISTINCT list_name, trim(line, E' \\t\\r\\n') AS url FROM site_ledger

@@ -91,7 +91,7 @@ def approx_tag_reach(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_tag_reach(read_table(spark, root, "product_tags"))
 
 
-# --- Reference SQL (DuckDB), for the example requests --------------------------
+# --- Expected results as SQL (DuckDB), for the example requests --------------------------
 
 ELIGIBLE_CLIENTS_COM_SQL = """
 SELECT id FROM client_accounts

@@ -182,7 +182,7 @@ def approx_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "listing_sales"))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------
+# --- Expected results as SQL (DuckDB) ---------------------------------------------------
 
 _ACTIVE_CTE = """active AS (
     SELECT DISTINCT client_id FROM client_sheet

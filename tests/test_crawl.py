@@ -1,4 +1,4 @@
-"""Crawl, traversal and asset jobs: reference SQL, brute-force checks and
+"""Crawl, traversal and asset jobs: SQL statements of their results, brute-force checks and
 small made-up graphs and pages."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The jobs with reference SQL, over the small tables with nulls, repeated
+"""The jobs with SQL statements of their results, over the small tables with nulls, repeated
 rows and repeated keys."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Prioritisation jobs against their reference SQL, plus worked examples."""
+"""Prioritisation jobs against their SQL statements of their results, plus worked examples."""
 
 from __future__ import annotations
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import extractors as ex
-from shelfwise.functions.columns import full_size_url, image_format, site_name, url_host
+from shelfwise.functions.columns import (full_size_url, image_format, link_kind, site_name,
+                                         url_host)
 
 OK_STATUS = 200
 SEARCH_PREFIX = "https://search.wikihub.example/wiki/Special:SearchCommunity?"
@@ -330,8 +331,6 @@ def category_members(pages: DataFrame) -> DataFrame:
 
 def classify_links(edges: DataFrame) -> DataFrame:
     """Edges with kind 'category' or 'page'; file links and empties dropped."""
-    from shelfwise.functions.columns import link_kind
-
     return (edges.withColumn("kind", link_kind(F.col("dst")))
             .where(F.col("kind").isNotNull()).select("site", "src", "dst", "kind"))
 

@@ -49,7 +49,10 @@ def select_query(df: DataFrame, columns: Sequence[str] = ("*",),
         sql.append("HAVING " + " AND ".join(f"({h})" for h in having))
     if limit is not None:
         sql.append(f"LIMIT {int(limit)}")
-    return df.sparkSession.sql(" ".join(sql))
+    result = df.sparkSession.sql(" ".join(sql))
+    # The result holds the analysed plan, so the view name is no longer needed.
+    df.sparkSession.catalog.dropTempView(view)
+    return result
 
 
 def run_queries(spark: SparkSession, queries: Mapping[str, str | tuple[str, dict]]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,15 +205,15 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
                   force: bool = False) -> DataFrame:
     """Load delimited files into a Parquet target.
 
-    Each file's first ``skip`` line (0 or 1) is a header.  A data line is
+    Each file's first ``skip`` lines are headers.  A data line is
     loaded when it has exactly the schema's number of fields (when the check
     is on) and every value casts; other lines are rejected.  With
     on_error='continue' good lines are appended; with 'abort' any bad line
     fails the load and nothing is appended.  Files recorded in the load
     history are skipped unless ``force``.  Returns one report row per file
     loaded in this call."""
-    if skip not in (0, 1):
-        raise ValueError("skip must be 0 or 1 header line")
+    if skip < 0:
+        raise ValueError("skip must not be negative")
     if on_error not in ("continue", "abort"):
         raise ValueError("on_error must be 'continue' or 'abort'")
     files = _list_files(spark, source_dir)
@@ -232,6 +232,8 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
               .csv(files)
               .withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"),
                                                     -1)))
+    if skip > 1:
+        parsed = _skip_leading_lines(parsed, skip)
     tokens = F.split(F.col("_corrupt"), _regex_literal(delimiter), -1)
     if column_count_check:
         # A malformed line is one with the wrong field count or a bad value.
@@ -278,6 +280,23 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
     return report.drop("file_path")
 
 
+def _skip_leading_lines(parsed: DataFrame, skip: int) -> DataFrame:
+    """Drop the first ``skip`` records of every file.
+
+    Only a file's first split (block start 0) can hold its leading lines, so
+    only those rows are numbered, with a window per file ordered by scan
+    position; rows of later splits pass through without a shuffle."""
+    tagged = (parsed.withColumn("_block", F.col("_metadata.file_block_start"))
+              .withColumn("_file", F.col("_metadata.file_path"))
+              .withColumn("_scan_pos", F.monotonically_increasing_id()))
+    first = tagged.where(F.col("_block") == 0)
+    order = Window.partitionBy("_file").orderBy("_scan_pos")
+    kept_first = (first.withColumn("_line", F.row_number().over(order))
+                  .where(F.col("_line") > skip).drop("_line"))
+    rest = tagged.where(F.col("_block") > 0)
+    return kept_first.unionByName(rest).drop("_block", "_file", "_scan_pos")
+
+
 def _regex_literal(text: str) -> str:
     import re
 

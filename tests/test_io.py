@@ -128,3 +128,16 @@ def test_bulk_load_counts_skips_and_aborts(spark, tmp_path):
                                   str(tmp_path / "h3"), column_count_check=False)
     assert sum(r.rows_loaded for r in loose.collect()) == 4
     assert spark.read.parquet(str(tmp_path / "t3")).where(F.col("k") == 3).first().s is None
+
+
+def test_bulk_load_skips_several_header_lines(spark, tmp_path):
+    # Made-up files with a three-line preamble before the data lines.
+    src = tmp_path / "pre"
+    src.mkdir()
+    for name, lines in {"x.csv": ["1,2021-01-01,3,4.50", "2,2021-01-02,5,6.00"],
+                        "y.csv": ["3,2021-01-03,7,8.00"]}.items():
+        (src / name).write_text("exported by hand\nk,d,n,s\n-- -- -- --\n" + "\n".join(lines) + "\n")
+    report = {r.file_name: (r.rows_loaded, r.rows_rejected) for r in loading.bulk_load_csv(
+        spark, str(src), str(tmp_path / "t"), SCHEMA, str(tmp_path / "h"), skip=3).collect()}
+    assert report == {"x.csv": (2, 0), "y.csv": (1, 0)}
+    assert sorted(r.k for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [1, 2, 3]

@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     # Pages can be large; keep Arrow batches handed to Python modest.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
+    # Let Spark remove this session's checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -214,3 +214,22 @@ def test_category_walk_deep_chain_compacts(spark):
     edges = _edges(spark, [*chain, ("c20", "page", "page"), ("c20", "c3", "category")])
     depth = {r.url: r.depth for r in graph.category_walk(seeds, edges).collect()}
     assert len(depth) == 22 and depth["c20"] == 20 and depth["page"] == 21
+
+
+def test_approx_site_page_counts_close_to_exact(spark):
+    from urllib.parse import urlsplit
+
+    est = {r.host: (r.fetched_est, r.linked_est)
+           for r in crawl.approx_site_page_counts(spark, ROOT).collect()}
+    fetched, linked = {}, {}
+    for (url,) in duck_rows(ROOT, "SELECT DISTINCT url FROM crawl_pages"):
+        fetched.setdefault((urlsplit(url).hostname or "").lower() or None, set()).add(url)
+    for pid, url, html in duck_rows(ROOT, "SELECT page_id, url, html FROM crawl_pages "
+                                          "WHERE http_status = 200 AND length(html) > 0"):
+        for _, link in ex.page_links(url, html):
+            linked.setdefault((urlsplit(link).hostname or "").lower() or None, set()).add(link)
+    assert set(est) == set(fetched)
+    for host, (f_est, l_est) in est.items():
+        assert abs(f_est - len(fetched[host])) <= 0.05 * len(fetched[host])
+        exact_linked = len(linked.get(host, ()))
+        assert abs(l_est - exact_linked) <= 0.05 * exact_linked

@@ -154,3 +154,26 @@ def test_snapshot_is_reused_when_sources_change(spark, tmp_path):
     assert again == saved
     fresh = {tuple(r) for r in jobs.snapshot_or_compute(spark, other, "2023-02-01", snaps).collect()}
     assert fresh == {tuple(r) for r in jobs.review_pool(spark, other).collect()}
+
+
+def test_sales_quantiles_within_one_percent_of_rank(spark):
+    from tests.helpers import duck_rows
+
+    got = {r.client_id: (r.listings, r.p50, r.p95)
+           for r in jobs.approx_sales_quantiles(spark, ROOT).collect()}
+    lifetimes = {}
+    for client, total in duck_rows(ROOT, """
+            SELECT c.client_id, CAST(COALESCE(SUM(COALESCE(s.sales, 0)), 0) AS DECIMAL(18,2))
+            FROM catalog_listings c LEFT JOIN listing_sales s ON c.catalog_key = s.catalog_key
+            GROUP BY c.catalog_key, c.client_id"""):
+        lifetimes.setdefault(client, []).append(total)
+    assert set(got) == set(lifetimes)
+    for client, values in lifetimes.items():
+        values.sort()
+        n, (count, p50, p95) = len(values), got[client]
+        assert count == n
+        for q, v in ((0.5, p50), (0.95, p95)):
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks, (client, q, v)
+            target = q * n
+            assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n) + 1

@@ -62,10 +62,16 @@ def harvest_images(spark: SparkSession, root: str, ledger_path: str | None = Non
     ledger.initialize(read_table(spark, root, "site_ledger"))
     assets_path = assets_path or f"{run_dir}/assets"
     pending = materialize(ledger.pending(), f"{run_dir}/pending")
-
-    pages = _pages(spark, root)
-    seeds = X.seed_categories(pages).join(
-        pending.select(F.col("url").alias("site")), "site", "left_semi")
+    if pending.isEmpty():
+        return asset_ops.read_assets(spark, assets_path).where(F.lit(False))
+
+    # Only pages of pending sites are parsed: a rerun after most sites are
+    # finished reads the crawl but runs no extraction for finished sites.
+    root_of = F.regexp_extract(F.col("url"), r"^(https?://[^/]+/)", 1)
+    pages = (_pages(spark, root).withColumn("_site_root", root_of)
+             .join(pending.select(F.col("url").alias("_site_root")), "_site_root", "left_semi")
+             .drop("_site_root"))
+    seeds = X.seed_categories(pages)
     walk = crawl._category_graph(pages, seeds)
     closure = walk.where(F.col("kind") == "page").select(
         F.col("site").alias("root"), F.col("url").alias("page_url")).distinct()

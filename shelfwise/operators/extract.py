@@ -386,12 +386,15 @@ def sprite_manifest(pages: DataFrame) -> DataFrame:
 # --- dealer and realty --------------------------------------------------------------
 
 def listing_links(pages: DataFrame) -> DataFrame:
-    """(page_id, kind, pos, url) detail, next-page and menu links."""
-    markers = ["inventoryList", "ia_contents", "next", "ia_btn_next", "menu2"]
-    cond = None
-    for m in markers:
-        c = F.col("html").contains(m)
-        cond = c if cond is None else cond | c
+    """(page_id, kind, pos, url) detail, next-page and menu links.
+
+    Only pages carrying one of the listing markers reach the parser; the
+    next-page marker needs both the word and a ``rel`` attribute, since the
+    bare word is common in text."""
+    html = F.col("html")
+    cond = (html.contains("inventoryList") | html.contains("ia_contents")
+            | html.contains("ia_btn_next") | html.contains("menu2")
+            | (html.contains("next") & html.rlike(r"(?i)\brel\s*=")))
     rows = records(run_extractor(successful(pages).where(cond), ex.listing_links,
                                  [("kind", T.StringType()), ("pos", T.IntegerType()),
                                   ("link", T.StringType())]))

@@ -110,8 +110,9 @@ def _collect_records(spark: SparkSession, root: str, starts: DataFrame, extract,
     pages = _pages(spark, root)
     details = crawl.pagination(pages, starts).select(
         F.col("detail_url").alias("url")).distinct()
-    latest = X.latest_pages(pages).withColumn("http_status", F.lit(200))
-    stored = latest.join(details, "url", "left_semi")
+    latest = (X.latest_pages(pages.join(details, "url", "left_semi"))
+              .withColumn("http_status", F.lit(200)))
+    stored = latest
     records = extract(stored).select(*columns)
     details.join(latest.select("url"), "url", "left_anti").write.mode("overwrite").parquet(
         f"{out_dir}/missing")

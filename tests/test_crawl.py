@@ -233,3 +233,14 @@ def test_approx_site_page_counts_close_to_exact(spark):
         assert abs(f_est - len(fetched[host])) <= 0.05 * len(fetched[host])
         exact_linked = len(linked.get(host, ()))
         assert abs(l_est - exact_linked) <= 0.05 * exact_linked
+
+
+def test_listing_prefilter_loses_no_links(spark):
+    from pyspark.sql import types as T
+
+    pages = spark.read.parquet(f"{ROOT}/crawl_pages.parquet")
+    filtered = {tuple(r) for r in X.listing_links(pages).collect()}
+    everything = X.records(X.run_extractor(
+        X.successful(pages), ex.listing_links,
+        [("kind", T.StringType()), ("pos", T.IntegerType()), ("link", T.StringType())]))
+    assert filtered == {tuple(r) for r in everything.collect()} and filtered

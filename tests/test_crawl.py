@@ -243,4 +243,5 @@ def test_listing_prefilter_loses_no_links(spark):
     everything = X.records(X.run_extractor(
         X.successful(pages), ex.listing_links,
         [("kind", T.StringType()), ("pos", T.IntegerType()), ("link", T.StringType())]))
+    everything = everything.select("page_id", "kind", "pos", "link")
     assert filtered == {tuple(r) for r in everything.collect()} and filtered

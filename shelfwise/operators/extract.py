@@ -374,7 +374,7 @@ def sprite_manifest(pages: DataFrame) -> DataFrame:
                                     keep=("page_id", "url", "host")))
     entries = entries.select("host", "page_path").distinct()
     entry_urls = entries.withColumn("url", F.concat(F.lit("https://"), "host", "page_path"))
-    latest = latest_pages(pages).join(entry_urls.select("url").distinct(), "url", "left_semi")
+    latest = latest_pages(pages.join(entry_urls.select("url").distinct(), "url", "left_semi"))
     images = records(run_extractor(latest, ex.sprite_image,
                                    [("src", T.StringType()), ("file_name", T.StringType())]))
     return (entry_urls.join(images.select("url", "src", "file_name"), "url")

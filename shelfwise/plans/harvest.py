@@ -75,9 +75,8 @@ def harvest_images(spark: SparkSession, root: str, ledger_path: str | None = Non
     walk = crawl._category_graph(pages, seeds)
     closure = walk.where(F.col("kind") == "page").select(
         F.col("site").alias("root"), F.col("url").alias("page_url")).distinct()
-    latest = (X.latest_pages(pages).join(closure.select(F.col("page_url").alias("url")),
-                                         "url", "left_semi")
-              .withColumn("http_status", F.lit(200)))
+    articles = pages.join(closure.select(F.col("page_url").alias("url")), "url", "left_semi")
+    latest = X.latest_pages(articles).withColumn("http_status", F.lit(200))
     manifest = X.article_images(latest)
     rows = materialize(asset_ops.asset_rows(manifest, _blobs(spark, root)),
                        f"{run_dir}/harvested")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from shelfwise.functions import extractors as ex
 from shelfwise.functions.html import parse_html
 
@@ -143,3 +146,37 @@ def test_element_rule_selects_by_tag_attr_pattern_and_container():
     first = ex.element_rule(tag="a", value="href", first=True)
     assert list(first("u", html)) == [(1, "/n1")]
     assert list(ex.element_rule(tag="a", within={"attrs": {"id": "none"}})("u", html)) == []
+
+
+TAGS = ["a", "div", "p", "b", "ul", "li", "script", "h1", "span", "img", "dl", "dd"]
+fragment = st.one_of(
+    st.sampled_from([f"<{t}>" for t in TAGS] + [f"</{t}>" for t in TAGS]
+                    + ['<a href="/x">', '<a class="url" href="y">', "<img src='/z.png'>",
+                       '<div id="ia_address"><h1>', '<div class="WikiaArticle">', "<!--", "-->",
+                       "<", ">", "&amp;", '"', "</p>"]),
+    st.text(alphabet="ab <>/=\"'\n\t&;", max_size=8))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(fragment, max_size=40))
+def test_rules_never_raise_on_broken_markup(parts):
+    # Made-up, deliberately broken markup.
+    html = "".join(parts)
+    for rule in (ex.page_links, ex.listing_links, ex.vehicle_record, ex.sprite_entries,
+                 ex.seed_categories, ex.result_links):
+        list(rule("https://h.example/p/q.html", html))
+    for rule in (ex.category_members, ex.article_images, ex.property_record):
+        try:
+            list(rule("https://h.example/p/q.html", html))
+        except ex.Reject:
+            pass
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.sampled_from(['<a href="/l{}">x</a>', "<a>no</a>", "<p>t", "<div>", "</div>",
+                                 "<script>var a='<a href=/s>';</script>"]), max_size=30))
+def test_links_are_exactly_anchors_with_href(parts):
+    html = "".join(p.format(i) for i, p in enumerate(parts))
+    got = [link for _, link in ex.page_links("https://h.example/", html)]
+    want = [f"https://h.example/l{i}" for i, p in enumerate(parts) if p.startswith('<a href')]
+    assert got == want

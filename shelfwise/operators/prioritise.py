@@ -70,20 +70,19 @@ def scope_clients(active: DataFrame, only=None, exclude=None,
     An empty scope raises :class:`EmptyScopeError`.
     """
     spark = active.sparkSession
-    only_df = _id_frame(spark, only)
-    if only_df is not None:
-        only_df = only_df.where(F.col("client_id").isNotNull()).distinct()
-        if isinstance(only, DataFrame) or len(list(only)) > 0:
-            base = only_df
-        else:
-            base = active
-    else:
-        base = active
-    exclude_df = None if exclude is None or (
-        not isinstance(exclude, DataFrame) and not list(exclude)) else _id_frame(spark, exclude)
-    if exclude_df is not None:
-        base = base.join(exclude_df.where(F.col("client_id").isNotNull()),
-                         "client_id", "left_anti")
+
+    def given(ids) -> bool:
+        # NULL entries are ignored, so a list of only NULLs counts as empty.
+        if ids is None:
+            return False
+        return isinstance(ids, DataFrame) or any(i is not None for i in ids)
+
+    base = active
+    if given(only):
+        base = _id_frame(spark, only).where(F.col("client_id").isNotNull()).distinct()
+    if given(exclude):
+        drop = _id_frame(spark, exclude).where(F.col("client_id").isNotNull())
+        base = base.join(drop, "client_id", "left_anti")
     if check_empty and base.isEmpty():
         raise EmptyScopeError("the client scope is empty")
     return base

@@ -115,6 +115,8 @@ def test_empty_scope_fails(spark):
         ops.scope_clients(active, only=[], exclude=[1])
     only = ops.scope_clients(active, only=[5, None, 5], exclude=[])
     assert [r.client_id for r in only.collect()] == [5]
+    nulls_only = ops.scope_clients(active, only=[None], exclude=[None])
+    assert [r.client_id for r in nulls_only.collect()] == [1]
 
 
 def test_union_history_rejects_batch_without_keys(spark):

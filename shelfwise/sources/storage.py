@@ -28,6 +28,16 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one new file; fails when it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` once and continue from the written copy.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.storage import checkpoint
 
-BLANK = r"[\x20\x09-\x0D]"
+OTHER_BLANKS = "\t\n\x0b\f\r"
 SYMBOL = "[#*$%&|<>]"
 CAPITAL = "[A-Z]"
 REPEAT_WINDOW = 5
@@ -87,22 +87,26 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The id and counts of each text; all counts are 0 for null and wordless texts.
 
     Words are runs of characters other than ASCII white space. ``word_chars``
-    are their characters, ``n_capitals`` and ``n_marks`` the capitals A-Z and
-    exclamation marks.
+    are their characters, and ``n_capitals`` counts A to Z.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    words = F.array_remove(F.split(text, f"{BLANK}+"), "")
+    spaced = F.when(text.rlike(r"[\x09\x0B-\x0D]"), F.translate(text, OTHER_BLANKS, " " * 5)
+                    ).otherwise(F.replace(text, F.lit("\n"), F.lit(" ")))
+
+    def by_word(pieces: Column) -> Column:
+        # Every blank ends a piece, so there is one piece more than blanks.
+        return _let(F.array_remove(pieces, ""), lambda words: F.struct(
+            F.size(words).alias("n_words"), (F.size(pieces) - 1).alias("n_blanks"),
+            repeated_words(words).alias("n_repeat_words")))
+
     counted = docs.select(
-        F.col(id_column).alias("id"),
-        _let(words, lambda found: F.struct(F.size(found).alias("n_words"),
-                                           repeated_words(found).alias("n_repeat_words"))).alias("by_word"),
-        (F.char_length(text) - _times_found(text, BLANK)).alias("word_chars"),
-        _times_found(text, SYMBOL).alias("n_symbols"), _times_found(text, CAPITAL).alias("n_capitals"),
-        _times_found(text, "!").alias("n_marks"), repeated_lines(text).alias("n_dup_lines"))
-    counts = ["word_chars", "n_symbols", "n_capitals", "n_marks", "n_dup_lines"]
-    return counted.select("id", *(F.col(f"by_word.{c}").cast("long").alias(c)
-                                  for c in ("n_words", "n_repeat_words")),
-                          *(F.col(c).cast("long").alias(c) for c in counts))
+        F.col(id_column).alias("id"), _let(F.split(spaced, " "), by_word).alias("by_word"),
+        F.char_length(text).alias("n_chars"), _times_found(text, SYMBOL).alias("n_symbols"),
+        _times_found(text, CAPITAL).alias("n_capitals"), repeated_lines(text).alias("n_dup_lines"))
+    counts = {"n_words": F.col("by_word.n_words"), "n_repeat_words": F.col("by_word.n_repeat_words"),
+              "word_chars": F.col("n_chars") - F.col("by_word.n_blanks"),
+              **{c: F.col(c) for c in ("n_symbols", "n_capitals", "n_dup_lines")}}
+    return counted.select("id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _per(count: str, whole: str) -> Column:
@@ -110,12 +114,11 @@ def _per(count: str, whole: str) -> Column:
 
 
 #: What rules may test, from the counts of ``text_statistics``.
-FEATURES: dict[str, Column | Callable[[], Column]] = {
+FEATURES: dict[str, Callable[[], Column]] = {
     "words": lambda: F.col("n_words").cast("double"),
     "characters a word": lambda: _per("word_chars", "n_words"),
     "symbols a character": lambda: _per("n_symbols", "word_chars"),
     "capitals a character": lambda: _per("n_capitals", "word_chars"),
-    "marks a word": lambda: _per("n_marks", "n_words"),
     "repeated lines a word": lambda: _per("n_dup_lines", "n_words"),
     "repeated words a word": lambda: _per("n_repeat_words", "n_words"),
 }

@@ -69,6 +69,10 @@ def run_extractor(pages: DataFrame, rule: Callable, fields: list[tuple[str, T.Da
     out_schema = T.StructType([*keep_fields, *_schema(fields).fields,
                                T.StructField("error", T.StringType(), True)])
     names = [f.name for f in out_schema.fields]
+    # Whole numbers stay exact beside NULLs only in pandas' nullable types.
+    nullable = {f.name: "Int64" for f in out_schema.fields
+                if isinstance(f.dataType, (T.IntegerType, T.LongType))}
+    limits = [2 ** 31 if isinstance(kind, T.IntegerType) else 2 ** 63 for _, kind in fields]
     width = len(fields)
     keep_names = list(keep)
     html_at = len(keep_names)
@@ -82,12 +86,17 @@ def run_extractor(pages: DataFrame, rule: Callable, fields: list[tuple[str, T.Da
                 url = values[keep_names.index("url")] if "url" in keep_names else None
                 try:
                     for rec in rule(url, values[html_at] or ""):
+                        if any(isinstance(v, int) and not -most <= v < most
+                               for v, most in zip(rec, limits)):
+                            raise ex.Reject("a number is out of range")
                         rows.append((*head, *rec, None))
                 except ex.Reject as reason:
                     rows.append((*head, *([None] * width), str(reason)))
                 except Exception as err:  # a malformed page must not fail the job
                     rows.append((*head, *([None] * width), f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame.from_records(rows, columns=names)
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pd.DataFrame({name: pd.Series(values, dtype=nullable.get(name, object))
+                                for name, values in zip(names, columns)})
 
     return pages.select(*keep, "html").mapInPandas(apply, out_schema)
 
@@ -100,12 +109,17 @@ def rejects(extracted: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) ->
     return extracted.where(F.col("error").isNotNull()).select(*keep, "error")
 
 
-def extract_elements(pages: DataFrame, **selector) -> DataFrame:
-    """(page_id, url, pos, value) for the elements a selector picks on every
-    successful page; see :func:`shelfwise.functions.extractors.element_rule`
-    for the selector keywords."""
-    rows = run_extractor(successful(pages), ex.element_rule(**selector),
-                         [("pos", T.IntegerType()), ("value", T.StringType())])
+def extract_elements(pages: DataFrame, rules: dict[str, dict]) -> DataFrame:
+    """(page_id, rule, pos, value) for the elements that each rule picks on every
+    successful page; a rule holds the keywords of
+    :func:`shelfwise.functions.extractors.element_rule`."""
+    selectors = {name: ex.element_rule(**selector) for name, selector in rules.items()}
+
+    def select(url: str, html: str):
+        return [(name, *found) for name, rule in selectors.items() for found in rule(url, html)]
+
+    rows = run_extractor(successful(pages), select, [
+        ("rule", T.StringType()), ("pos", T.IntegerType()), ("value", T.StringType())], ("page_id",))
     return records(rows)
 
 

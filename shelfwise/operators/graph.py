@@ -5,9 +5,9 @@ once.  Each level is one join of the frontier with the edge table and one
 anti-join with what was reached before; the new level is checkpointed into
 the shared folder, so lineage never grows with depth and a lost executor
 recomputes one level at most.  The loop stops when a level adds nothing,
-whatever the depth; passing the safety cap raises instead of returning part
-of the answer.  The edge table is hash-partitioned on its source column
-once, so each level shuffles only the (small) frontier.
+whatever the depth; the category walk raises when it passes its safety cap
+instead of returning part of the answer.  The edge table is spread on both its
+columns, so a category with very many members does not sit in one task.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def category_walk(seeds: DataFrame, edges: DataFrame,
     checkpointed levels, folded into one checkpoint every few levels so the
     plan stays small however deep the graph is."""
     n = _partitions(edges)
-    edge_tab = checkpoint(edges.select("src", "dst", "kind").distinct().repartition(n, "src"))
+    # Spread by both ends: the members of one huge category are then in many partitions.
+    edge_tab = checkpoint(edges.select("src", "dst", "kind").distinct().repartition(n, "src", "dst"))
     reached = checkpoint(seeds.select("site", "url").distinct()
                          .select("site", "url", F.lit("category").alias("kind"),
                                  F.lit(0).alias("depth")))
@@ -71,8 +72,7 @@ def category_walk(seeds: DataFrame, edges: DataFrame,
     return reached
 
 
-def follow_chains(starts: DataFrame, next_links: DataFrame, fetched_ok: DataFrame,
-                  max_levels: int = DEFAULT_MAX_LEVELS) -> DataFrame:
+def follow_chains(starts: DataFrame, next_links: DataFrame, fetched_ok: DataFrame) -> DataFrame:
     """Pages on each pagination chain with their 0-based position.
 
     starts: (start_url); next_links: (url, next_url), one per page;
@@ -96,8 +96,6 @@ def follow_chains(starts: DataFrame, next_links: DataFrame, fetched_ok: DataFram
                                  F.lit(0).alias("depth")))
     step = 1
     while True:
-        if step > max_levels:
-            raise TraversalLimitError(f"pagination passed {max_levels} pages")
         window = (reached.join(jump, "url")
                   .select("start_url", F.col("to").alias("url"),
                           (F.col("depth") + F.lit(step)).alias("depth")))

@@ -23,6 +23,8 @@ tie-break columns; the result is then independent of partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,9 +75,13 @@ def running_sum(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Colum
         keep.append(total_out)
     offsets = offsets.select(*keep)
 
-    joined = local.join(offsets, [*group_by, _SLICE], "inner")
+    # A NULL group key is a group like any other, so the join must match NULLs.
+    keys = [*group_by, _SLICE]
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in keys})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys))
+    joined = local.join(offsets, same, "inner")
     return (joined.withColumn(out, F.col("_offset") + F.col(_LOCAL))
-            .drop(_SLICE, _LOCAL, "_offset", "_value"))
+            .drop(*(f"_of_{c}" for c in keys), _SLICE, _LOCAL, "_offset", "_value"))
 
 
 def row_number(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column],

@@ -56,8 +56,7 @@ def _id_frame(spark: SparkSession, ids) -> DataFrame | None:
         return None
     if isinstance(ids, DataFrame):
         return ids.select(F.col(ids.columns[0]).cast("long").alias("client_id"))
-    values = [(int(i),) for i in ids if i is not None]
-    return spark.createDataFrame(values, "client_id long")
+    return spark.createDataFrame([(int(i),) for i in ids], "client_id long")
 
 
 def scope_clients(active: DataFrame, only=None, exclude=None,
@@ -71,18 +70,18 @@ def scope_clients(active: DataFrame, only=None, exclude=None,
     """
     spark = active.sparkSession
 
-    def given(ids) -> bool:
-        # NULL entries are ignored, so a list of only NULLs counts as empty.
-        if ids is None:
-            return False
-        return isinstance(ids, DataFrame) or any(i is not None for i in ids)
-
-    base = active
-    if given(only):
-        base = _id_frame(spark, only).where(F.col("client_id").isNotNull()).distinct()
-    if given(exclude):
-        drop = _id_frame(spark, exclude).where(F.col("client_id").isNotNull())
-        base = base.join(drop, "client_id", "left_anti")
+    def given(ids) -> DataFrame | None:
+        # NULL entries are ignored, so a list or frame of only NULLs counts as empty.
+        if not isinstance(ids, DataFrame):
+            ids = [i for i in ids or () if i is not None]  # read once: it may be a generator
+            return _id_frame(spark, ids) if ids else None
+        found = _id_frame(spark, ids).where(F.col("client_id").isNotNull()).distinct()
+        return None if found.isEmpty() else found
+
+    wanted, unwanted = given(only), given(exclude)
+    base = active if wanted is None else wanted.distinct()
+    if unwanted is not None:
+        base = base.join(unwanted, "client_id", "left_anti")
     if check_empty and base.isEmpty():
         raise EmptyScopeError("the client scope is empty")
     return base

@@ -191,8 +191,7 @@ def category_closure(spark: SparkSession, root: str) -> DataFrame:
             .select("site", F.col("url").alias("page_url")).distinct())
 
 
-def pagination(pages: DataFrame, starts: DataFrame,
-               max_levels: int = graph.DEFAULT_MAX_LEVELS) -> DataFrame:
+def pagination(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """(start_url, detail_url, list_depth) along the next-page chains from
     ``starts`` (one column ``start_url``); links come from each page's latest
     successful fetch."""
@@ -202,7 +201,7 @@ def pagination(pages: DataFrame, starts: DataFrame,
     nexts = typed.where(F.col("kind") == "next").select("url", F.col("link").alias("next_url"))
     details = typed.where(F.col("kind") == "detail").select(
         "url", F.col("link").alias("detail_url"))
-    chain = graph.follow_chains(starts, nexts, latest.select("url"), max_levels)
+    chain = graph.follow_chains(starts, nexts, latest.select("url"))
     return graph.chain_details(chain, details)
 
 
@@ -286,3 +285,20 @@ SELECT host, month, SUM(n)::BIGINT AS fetches, SUM(ok)::BIGINT AS ok,
        SUM(failed)::BIGINT AS failed, COUNT(*) AS urls,
        COUNT(*) FILTER (WHERE n > 1) AS refetched_urls
 FROM per_url GROUP BY host, month"""
+
+
+#: Element rules: page titles, article images, next-page links and form options.
+ELEMENT_RULES = {
+    "heading": {"tag": "h1", "class_token": "page-header__title", "value": "text", "first": True},
+    "image": {"tag": "img", "attr_patterns": {"src": r"(?i)\.(?:png|jpg|jpeg|bmp)"},
+              "within": {"tag": "div", "attrs": {"id": "WikiaArticle"}}, "value": "src"},
+    "next": {"tag": "a", "attrs": {"rel": "next"}, "value": "href", "first": True},
+    "entry": {"tag": "option", "value": "value"},
+}
+
+
+def extract_elements(spark: SparkSession, root: str,
+                     rules: dict[str, dict] | None = None) -> DataFrame:
+    """What each named rule selects on every stored page: (page_id, rule, pos, value)."""
+    chosen = ELEMENT_RULES if rules is None else rules
+    return X.extract_elements(read_table(spark, root, "crawl_pages"), chosen)

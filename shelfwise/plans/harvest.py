@@ -51,7 +51,7 @@ def harvest_images(spark: SparkSession, root: str, ledger_path: str | None = Non
 
     Pending sites come from the ledger kept at ``ledger_path`` (seeded from
     the ``site_ledger`` table on first use).  For those sites: seed
-    categories -> category closure -> latest stored copy of each article ->
+    categories -> category closure -> every stored copy of each article ->
     image manifest -> names and bytes.  Assets are written partitioned by
     site (replacing only those sites), and only then are the sites appended
     to the finished list, so a stopped run repeats only unfinished sites and
@@ -76,8 +76,7 @@ def harvest_images(spark: SparkSession, root: str, ledger_path: str | None = Non
     closure = walk.where(F.col("kind") == "page").select(
         F.col("site").alias("root"), F.col("url").alias("page_url")).distinct()
     articles = pages.join(closure.select(F.col("page_url").alias("url")), "url", "left_semi")
-    latest = X.latest_pages(articles).withColumn("http_status", F.lit(200))
-    manifest = X.article_images(latest)
+    manifest = X.article_images(articles)
     rows = materialize(asset_ops.asset_rows(manifest, _blobs(spark, root)),
                        f"{run_dir}/harvested")
     asset_ops.write_assets(rows, assets_path)
@@ -160,15 +159,17 @@ def vehicle_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.max("odometer").alias("max_odometer")))
 
 
-def discover_wiki_sites(spark: SparkSession, root: str,
-                        ledger_path: str | None = None) -> DataFrame:
-    """Read stored search results term by term up to the first empty page,
-    merge the sites found with the known ones and rewrite the found list.
+def discover_wiki_sites(spark: SparkSession, root: str, ledger_path: str | None = None,
+                        terms: list[str] | None = None) -> DataFrame:
+    """Read stored search results term by term up to the first empty page (all
+    stored terms, or the given ones), merge the sites found with the known ones and rewrite the found list.
     Returns the new found list."""
     ledger = SiteLedger(spark, ledger_path or f"{new_run_dir(spark, 'discover')}/ledger")
     ledger.initialize(read_table(spark, root, "site_ledger"))
     pages = _pages(spark, root)
     kept = X.stop_at_empty_page(pages).select("term", "page_no")
+    if terms is not None:
+        kept = kept.where(F.col("term").isin(terms))
     kept_urls = X.search_terms(pages).join(kept, ["term", "page_no"], "left_semi").select("url")
     new_sites = X.discover_sites(pages, kept_urls)
     known = ledger.clean().where(F.col("list_name") == "found").select("url")

@@ -118,7 +118,7 @@ def priority_items(spark: SparkSession, root: str, run_date: str, share=DEFAULT_
     export_root = export_root or f"{run_dir}/exports"
     batch = priority_batch(spark, root, share, only, exclude, export_root, run_date)
     batch = materialize(batch, f"{run_dir}/batch")
-    exports.write_export(ops.export_rows(batch, run_date, share), export_root)
+    exports.write_export(ops.export_rows(batch, run_date, share), export_root, run_date)
     if tracker_path:
         ranked = ops.rank_clients(ops.client_batch_summary(batch), run_date)
         exports.append_tracker(ranked, tracker_path)
@@ -142,7 +142,7 @@ def export_priority_items(spark: SparkSession, root: str, run_date: str,
     """Write the priority batch as a dated history batch and read it back."""
     export_root = export_root or f"{new_run_dir(spark, 'export')}/exports"
     batch = priority_batch(spark, root, share)
-    exports.write_export(ops.export_rows(batch, run_date, share), export_root)
+    exports.write_export(ops.export_rows(batch, run_date, share), export_root, run_date)
     return (exports.read_exports(spark, export_root)
             .where(F.col("batch_date") == F.to_date(F.lit(run_date)))
             .select("client_id", "asin", "vc_status", "batch_date", "sheet_name"))

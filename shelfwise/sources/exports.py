@@ -1,13 +1,15 @@
 """Dated batch exports, the review tracker, and pool snapshots.
 
-Exports are Parquet partitioned by ``batch_date``; writing a batch uses
-dynamic partition overwrite, so rerunning a run date replaces exactly that
-date and leaves other batches alone.  Later runs read the exports back as
+Exports are Parquet partitioned by ``batch_date``; writing a batch overwrites
+that date's partition, so rerunning a run date replaces exactly that date, even
+by an empty batch, and leaves other batches alone.  Later runs read the exports back as
 history.  The tracker is append-only.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,11 @@ TRACKER_SCHEMA = ("date_assigned string, client_id long, potential_sales decimal
 POOL_SCHEMA = "client_id long, track_item string, asin string, total_sales decimal(18,2)"
 
 
-def write_export(export: DataFrame, export_root: str) -> None:
-    """Write history rows (client_id, asin, vc_status, batch_date, sheet_name),
-    replacing only the batch dates present in ``export``."""
-    (export.select("client_id", "asin", "vc_status", "sheet_name", "batch_date")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date")
-     .parquet(export_root))
+def write_export(export: DataFrame, export_root: str, run_date: str) -> None:
+    """Write one batch of history rows, replacing what ``run_date`` held before."""
+    day = date.fromisoformat(run_date)
+    (export.select("client_id", "asin", "vc_status", "sheet_name")
+     .write.mode("overwrite").parquet(f"{export_root.rstrip('/')}/batch_date={day}"))
 
 
 def read_exports(spark: SparkSession, export_root: str) -> DataFrame:

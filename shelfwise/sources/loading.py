@@ -8,6 +8,7 @@ files being read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -185,8 +186,8 @@ LOAD_REPORT_SCHEMA = "file_name string, rows_loaded long, rows_rejected long, st
 HISTORY_SCHEMA = "file_path string, file_name string, load_id string"
 
 
-def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Data files directly under ``folder`` (driver-side listing of names
+def _list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
+    """Data files directly under ``folder`` as (path, URL-encoded name, name) (driver-side listing of names
     only, through the session's Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -195,10 +196,17 @@ def _list_files(spark: SparkSession, folder: str) -> list[str]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isFile() and not name.startswith(("_", ".")):
-            out.append(status.getPath().toString())
+            path = status.getPath()
+            encoded = path.toUri().getRawPath().rsplit("/", 1)[-1]
+            out.append((path.toString(), encoded, name))
     return sorted(out)
 
 
+def _literal_path(path: str) -> str:
+    """The path with characters that readers take for patterns escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
                   schema: T.StructType, history_path: str, delimiter: str = ",",
                   skip: int = 1, column_count_check: bool = True, on_error: str = "continue",
@@ -216,22 +224,25 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
         raise ValueError("skip must not be negative")
     if on_error not in ("continue", "abort"):
         raise ValueError("on_error must be 'continue' or 'abort'")
-    files = _list_files(spark, source_dir)
+    # Scans give a row's file in URL-encoded form, so counts are joined on that.
+    listed = spark.createDataFrame(_list_files(spark, source_dir),
+                                   "file_path string, encoded_name string, file_name string")
     if not force and path_exists(spark, history_path):
-        done = {r.file_path for r in
-                spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select("file_path")
-                .distinct().collect()}
-        files = [f for f in files if f not in done]
-    if not files:
+        done = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+        listed = listed.join(done, "file_path", "left_anti")
+    new = listed.collect()
+    if not new:
         return spark.createDataFrame([], LOAD_REPORT_SCHEMA)
+    listed = spark.createDataFrame(new, listed.schema)
+    files = [_literal_path(row.file_path) for row in new]
 
     read_schema = T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())])
     parsed = (spark.read.schema(read_schema)
               .option("header", skip == 1).option("sep", delimiter)
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
               .csv(files)
-              .withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"),
-                                                    -1)))
+              .withColumn("encoded_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"),
+                                                       -1)))
     if skip > 1:
         parsed = _skip_leading_lines(parsed, skip)
     tokens = F.split(F.col("_corrupt"), _regex_literal(delimiter), -1)
@@ -255,22 +266,20 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
     staging = f"{target_path.rstrip('/')}_staging/{load_id}"
     staged = materialize(
         parsed.select(*[v.alias(f.name) for v, f in zip(values, schema.fields)],
-                      "file_name", good.alias("_good")),
+                      "encoded_name", good.alias("_good")),
         f"{staging}/rows")
-    listed = spark.createDataFrame([(f, f.rsplit("/", 1)[-1]) for f in files],
-                                   "file_path string, file_name string")
-    counts = staged.groupBy("file_name").agg(
+    counts = staged.groupBy("encoded_name").agg(
         F.count_if(F.col("_good")).alias("rows_loaded"),
         F.count_if(~F.col("_good")).alias("rows_rejected"))
     report = materialize(
-        listed.join(counts, "file_name", "left").select(
+        listed.join(counts, "encoded_name", "left").select(
             "file_path", "file_name",
             F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded"),
             F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("long").alias("rows_rejected"),
             F.lit("LOADED").alias("status")),
         f"{staging}/report")
     if on_error == "abort":
-        bad = report.agg(F.sum("rows_rejected")).first()[0] or 0
+        bad = staged.where(~F.col("_good")).count()
         if bad:
             raise LoadAbortedError(f"{bad} bad line(s); nothing was loaded")
     (staged.where(F.col("_good")).select(*[f.name for f in schema.fields])
@@ -298,8 +307,6 @@ def _skip_leading_lines(parsed: DataFrame, skip: int) -> DataFrame:
 
 
 def _regex_literal(text: str) -> str:
-    import re
-
     return re.escape(text)
 
 

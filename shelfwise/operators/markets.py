@@ -28,13 +28,15 @@ class InvalidRequestError(ValueError):
     """Raised when requested tags, markets or dates fail validation."""
 
 
-def _active_external(accounts: DataFrame, tld: str) -> Column:
-    return ((F.col("tld") == F.lit(tld))
-            & (F.col("client_active") == 1)
-            & (F.col("internal_client") != 1)
+def _external() -> Column:
+    return ((F.col("client_active") == 1) & (F.col("internal_client") != 1)
             & F.col("deleted_at").isNull())
 
 
+def _active_external(accounts: DataFrame, tld: str) -> Column:
+    return (F.col("tld") == F.lit(tld)) & _external()
+
+
 def eligible_clients(accounts: DataFrame, tld: str,
                      blocked: Iterable[int] = BLOCKED_CLIENT_IDS,
                      excluded_type: int = EXCLUDED_CLIENT_TYPE) -> DataFrame:
@@ -207,6 +209,30 @@ def weekly_market_totals(latest: DataFrame) -> DataFrame:
                  F.sum("glance_views").cast("long").alias("glance_views")))
 
 
+def client_weekly_report(accounts: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per client and week, the sales of its catalogue in its own market and their
+    share of that market's sales (NULL where the market sold nothing).
+
+    Clients are the active, external, undeleted accounts.  A product counts once
+    per client however often it is listed, and fully for each client that lists it."""
+    clients = accounts.where(_external()).select(
+        F.col("id").alias("client_id"), F.lower("tld").alias("tld")).distinct()
+    products = catalog.select("client_id", "asin").join(clients, "client_id").distinct()
+    latest = latest_weekly_facts(facts)
+    sold = (latest.join(products, ["asin", "tld"]).groupBy("client_id", "tld", "week_beginning")
+            .agg(F.count(F.lit(1)).alias("products"), _sum_money("sales_1p"), _sum_money("sales_3p"),
+                 *[F.sum(c).cast("long").alias(c) for c in ("units_1p", "units_3p", "glance_views")]))
+
+    def both() -> Column:
+        return F.coalesce("sales_1p", F.lit(0)) + F.coalesce("sales_3p", F.lit(0))
+
+    market = weekly_market_totals(latest).select("tld", "week_beginning", both().alias("_market"))
+    share = F.try_divide(both().cast("double"), F.col("_market").cast("double"))
+    return sold.join(market, ["tld", "week_beginning"]).select(
+        "client_id", "week_beginning", "tld", "products", "sales_1p", "sales_3p", "units_1p",
+        "units_3p", "glance_views", share.alias("market_share"))
+
+
 def approx_tag_reach(tags_table: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products per (market, tag), from mergeable
     HyperLogLog++ sketches; the set of (market, tag) rows is exact."""

@@ -278,6 +278,49 @@ def history_reassignments(history: DataFrame) -> DataFrame:
             .where(F.col("batches") >= 2))
 
 
+def review_outcomes(history: DataFrame, catalog: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per past batch and client, what became of its items: still open (a listing
+    needs review), unlisted, or decided, with the lifetime sales still open.
+
+    Items without a client are left out; an item of two batches counts in both."""
+    items = (history.where(F.col("client_id").isNotNull())
+             .select("batch_date", *HISTORY_KEYS).distinct())
+    waiting = F.coalesce(F.col("status").ilike(NEEDS_REVIEW_PATTERN), F.lit(False))
+    listed = (catalog.join(items.select(*HISTORY_KEYS), list(HISTORY_KEYS), "left_semi")
+              .select("catalog_key", *HISTORY_KEYS, waiting.alias("waiting"))
+              .join(listing_totals(sales), "catalog_key", "left"))
+    states = listed.groupBy(*HISTORY_KEYS).agg(
+        F.max("waiting").alias("waiting"),
+        F.sum(F.when(F.col("waiting"), F.col("listing_sales"))).alias("open_sales"))
+    return (items.join(states, list(HISTORY_KEYS), "left").groupBy("batch_date", "client_id")
+            .agg(F.count(F.lit(1)).alias("items"), F.count_if("waiting").alias("open"),
+                 F.count_if(~F.col("waiting")).alias("decided"),
+                 F.count_if(F.col("waiting").isNull()).alias("unlisted"),
+                 money(F.coalesce(F.sum("open_sales"), F.lit(0))).alias("open_sales")))
+
+
+def idle_client_items(catalog: DataFrame, sales: DataFrame, scope: DataFrame) -> DataFrame:
+    """All needs-review products of the scoped clients whose review pool is empty
+    because nothing sold, so that these clients get work too."""
+    products = (needs_review_listings(catalog, scope)
+                .join(listing_totals(sales), "catalog_key", "left")
+                .groupBy("client_id", "asin", "track_item")
+                .agg(F.countDistinct("catalog_key").alias("listings"),
+                     money(F.sum(F.coalesce(F.col("listing_sales"), F.lit(0)))).alias("total_sales")))
+    busy = products.where(keep_pool_group(F.col("track_item"), F.col("total_sales")))
+    return products.join(busy.select("client_id").distinct(), "client_id", "left_anti")
+
+
+def left_for_next_batch(remaining: DataFrame, batch: DataFrame) -> DataFrame:
+    """Pool rows that a later batch can still hold: those of clients that this
+    batch gave work to, less the products it gave.  The pool of any other client
+    stays as it is, and would again give nothing."""
+    planned = batch.select(F.col("client_id").alias("_client"), F.col("asin").alias("_asin"))
+    same = (F.col("client_id") == F.col("_client")) & F.col("asin").eqNullSafe(F.col("_asin"))
+    return (remaining.join(batch.select("client_id").distinct(), "client_id", "left_semi")
+            .join(planned, same, "left_anti"))
+
+
 def sales_quantiles(catalog: DataFrame, sales: DataFrame,
                     accuracy: int = 10000) -> DataFrame:
     """Per client: listing count and approximate p50 / p95 of listing lifetime

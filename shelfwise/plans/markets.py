@@ -86,6 +86,13 @@ def weekly_market_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.weekly_market_totals(latest_weekly_facts(spark, root))
 
 
+def client_weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sales of each client's catalogue in its market, with its market share."""
+    return ops.client_weekly_report(read_table(spark, root, "client_accounts"),
+                                    read_table(spark, root, "catalog_listings"),
+                                    read_table(spark, root, "weekly_facts"))
+
+
 def approx_tag_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products per tag and market."""
     return ops.approx_tag_reach(read_table(spark, root, "product_tags"))
@@ -189,3 +196,21 @@ SELECT tld, week_beginning, COUNT(DISTINCT asin) AS products,
        CAST(SUM(glance_views) AS BIGINT) AS glance_views
 FROM ({LATEST_WEEKLY_FACTS_SQL})
 GROUP BY tld, week_beginning"""
+
+CLIENT_WEEKLY_REPORT_SQL = f"""
+WITH products AS (
+    SELECT DISTINCT c.client_id, lower(a.tld) AS tld, c.asin
+    FROM catalog_listings c JOIN client_accounts a ON a.id = c.client_id
+    WHERE a.client_active = 1 AND a.internal_client <> 1 AND a.deleted_at IS NULL),
+sold AS (
+    SELECT p.client_id, f.week_beginning, f.tld, COUNT(*) AS products,
+           CAST(SUM(f.sales_1p) AS DECIMAL(18,2)) AS sales_1p,
+           CAST(SUM(f.sales_3p) AS DECIMAL(18,2)) AS sales_3p,
+           CAST(SUM(f.units_1p) AS BIGINT) AS units_1p, CAST(SUM(f.units_3p) AS BIGINT) AS units_3p,
+           CAST(SUM(f.glance_views) AS BIGINT) AS glance_views
+    FROM products p JOIN ({LATEST_WEEKLY_FACTS_SQL}) f ON f.asin = p.asin AND f.tld = p.tld
+    GROUP BY p.client_id, f.week_beginning, f.tld)
+SELECT s.*, CAST(COALESCE(s.sales_1p, 0) + COALESCE(s.sales_3p, 0) AS DOUBLE)
+            / NULLIF(CAST(COALESCE(m.sales_1p, 0) + COALESCE(m.sales_3p, 0) AS DOUBLE), 0)
+FROM sold s JOIN ({WEEKLY_MARKET_TOTALS_SQL}) m
+  ON m.tld = s.tld AND m.week_beginning = s.week_beginning"""

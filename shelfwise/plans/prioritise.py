@@ -173,6 +173,41 @@ def history_reassignments(spark: SparkSession, root: str) -> DataFrame:
     return ops.history_reassignments(read_table(spark, root, "review_history"))
 
 
+def review_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per past batch and client: items decided, still open and no longer listed."""
+    return ops.review_outcomes(read_table(spark, root, "review_history"),
+                               read_table(spark, root, "catalog_listings"),
+                               read_table(spark, root, "listing_sales"))
+
+
+def idle_client_items(spark: SparkSession, root: str) -> DataFrame:
+    """Needs-review products of active clients that have nothing in the review pool."""
+    return ops.idle_client_items(read_table(spark, root, "catalog_listings"),
+                                 read_table(spark, root, "listing_sales"),
+                                 ops.active_clients(read_table(spark, root, "client_sheet")))
+
+
+def plan_review_batches(spark: SparkSession, root: str, share=DEFAULT_SHARE) -> DataFrame:
+    """All coming priority batches, numbered from 1: each is cut from what the ones
+    before it left, until one is empty.  Nothing is exported.
+
+    Every batch takes at least the best seller of each client still in the plan, and
+    usually all but a twentieth of its sales, so a few rounds suffice."""
+    folder = new_run_dir(spark, "batch_plan")
+    pool = ops.exclude_history(_flagged(spark, root), _history(spark, root))
+    number = 1
+    while True:
+        pool = materialize(pool, f"{folder}/pools/{number}")
+        batch = materialize(ops.top_share(pool, share), f"{folder}/batches/batch_no={number}")
+        if batch.isEmpty():
+            break
+        pool = ops.left_for_next_batch(pool, batch)
+        number += 1
+    columns = "client_id long, asin string, total_sales decimal(18,2), vc_status string"
+    return (spark.read.schema(f"{columns}, batch_no int").parquet(f"{folder}/batches")
+            .select("batch_no", "client_id", "asin", "total_sales", "vc_status"))
+
+
 def approx_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of listing lifetime sales."""
     return ops.sales_quantiles(read_table(spark, root, "catalog_listings"),
@@ -300,3 +335,26 @@ SELECT client_id, asin, COUNT(DISTINCT batch_date) AS batches,
        MIN(batch_date) AS first_batch, MAX(batch_date) AS last_batch
 FROM review_history WHERE client_id IS NOT NULL
 GROUP BY client_id, asin HAVING COUNT(DISTINCT batch_date) >= 2"""
+
+REVIEW_OUTCOMES_SQL = """
+WITH items AS (
+    SELECT DISTINCT batch_date, client_id, asin FROM review_history WHERE client_id IS NOT NULL),
+totals AS (SELECT catalog_key, SUM(sales) AS sales FROM listing_sales GROUP BY catalog_key),
+states AS (
+    SELECT c.client_id, c.asin, bool_or(COALESCE(c.status ILIKE '%need%review%', false)) AS waiting,
+           SUM(t.sales) FILTER (WHERE c.status ILIKE '%need%review%') AS sales
+    FROM catalog_listings c LEFT JOIN totals t ON t.catalog_key = c.catalog_key
+    GROUP BY c.client_id, c.asin)
+SELECT i.batch_date, i.client_id, COUNT(*) AS items, COUNT(*) FILTER (WHERE s.waiting) AS open,
+       COUNT(*) FILTER (WHERE NOT s.waiting) AS decided,
+       COUNT(*) FILTER (WHERE s.waiting IS NULL) AS unlisted,
+       CAST(COALESCE(SUM(s.sales), 0) AS DECIMAL(18,2)) AS open_sales
+FROM items i LEFT JOIN states s ON s.client_id = i.client_id AND s.asin = i.asin
+GROUP BY i.batch_date, i.client_id"""
+
+IDLE_CLIENT_ITEMS_SQL = f"""WITH {_FLAGGED_CTES}
+SELECT l.client_id, l.asin, l.track_item, COUNT(DISTINCT l.catalog_key) AS listings,
+       CAST(SUM(COALESCE(s.sales, 0)) AS DECIMAL(18,2)) AS total_sales
+FROM listings l LEFT JOIN listing_sales s ON l.catalog_key = s.catalog_key
+WHERE l.client_id NOT IN (SELECT client_id FROM pool)
+GROUP BY l.client_id, l.asin, l.track_item"""

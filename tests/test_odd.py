@@ -21,6 +21,9 @@ CASES = [
     (prioritise.rank_clients, {"run_date": "2023-01-09"}, prioritise.RANK_CLIENTS_SQL),
     (prioritise.needs_review_backlog, {}, prioritise.NEEDS_REVIEW_BACKLOG_SQL),
     (prioritise.history_reassignments, {}, prioritise.HISTORY_REASSIGNMENTS_SQL),
+    (prioritise.review_outcomes, {}, prioritise.REVIEW_OUTCOMES_SQL),
+    (prioritise.idle_client_items, {}, prioritise.IDLE_CLIENT_ITEMS_SQL),
+    (markets.client_weekly_report, {}, markets.CLIENT_WEEKLY_REPORT_SQL),
     (markets.eligible_clients, {"tld": "com"}, markets.ELIGIBLE_CLIENTS_COM_SQL),
     (markets.client_field, {"field": "tld"}, markets.CLIENT_FIELD_TLD_SQL),
     (markets.tag_market_matrix, {}, markets.TAG_MARKET_MATRIX_SQL),

@@ -202,6 +202,29 @@ def broken_links(pages: DataFrame) -> DataFrame:
                     .otherwise(F.lit("failed")).alias("reason")))
 
 
+def fetch_queue(pages: DataFrame, blobs: DataFrame) -> DataFrame:
+    """What the next crawl must fetch: every same-host link and every image of an
+    article or sprite page without a usable copy, with its failed attempts and the
+    number of stored pages that name it."""
+    links = page_links(pages)
+    linked = links.where(url_host(F.col("link")) == url_host(F.col("url"))).select(
+        F.lit("page").alias("kind"), F.col("link").alias("target"), F.col("url").alias("source"))
+    images = article_images(pages).select(F.lit("image"), "image_url", "page_url")
+    sprites = sprite_manifest(pages).select(
+        F.lit("image"), "image_url", F.concat(F.lit("https://"), "host", "page_path"))
+    known = (linked.union(images).union(sprites).where(F.col("target").isNotNull())
+             .groupBy("kind", F.col("target").alias("url"))
+             .agg(F.countDistinct("source").alias("sources")))
+    usable = (F.col("http_status") == OK_STATUS) & F.col("content").isNotNull()
+    fetches = pages.select(F.lit("page").alias("kind"), "url", "fetched_at", ok_fetch(pages).alias("held")).union(
+        blobs.select(F.lit("image"), "url", "fetched_at", usable))
+    outcomes = fetches.groupBy("kind", "url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt"), F.max("held").alias("held"))
+    return (known.join(outcomes, ["kind", "url"], "left").where(~F.coalesce("held", F.lit(False)))
+            .select("kind", "url", F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
+                    "last_attempt", "sources"))
+
+
 def crawl_fetch_summary(pages: DataFrame) -> DataFrame:
     """Per host: fetches, URLs, successes, failures, empty bodies, refetched
     URLs and the fetch time range.  Two-level aggregation (URL, then host)
@@ -313,6 +336,18 @@ def stop_at_empty_page(pages: DataFrame, pages_deep: int = 100) -> DataFrame:
             .select("term", F.col("page_no").cast("int"), "hits"))
 
 
+def sites_by_term(pages: DataFrame, terms: Iterable[str], pages_deep: int = 100) -> DataFrame:
+    """(term, url, first_page): the wiki sites that each given search term finds on its
+    result pages before the first empty one, and the first page showing each."""
+    query = F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("query"))
+    asked = search_pages(pages).where(query.isin(*{t.replace(" ", "_") for t in terms}))
+    kept = (search_terms(asked).distinct()
+            .join(stop_at_empty_page(asked, pages_deep).select("term", "page_no"), ["term", "page_no"]))
+    hrefs = result_hits(asked).join(kept, "url").select("term", "page_no", F.explode("hrefs").alias("href"))
+    return (wiki_roots(hrefs).groupBy("term", F.col("href").alias("url"))
+            .agg(F.min("page_no").alias("first_page")))
+
+
 # --- wiki categories and articles ------------------------------------------------------
 
 def seed_categories(pages: DataFrame) -> DataFrame:

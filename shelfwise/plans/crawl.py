@@ -96,6 +96,11 @@ def broken_links(spark: SparkSession, root: str) -> DataFrame:
     return X.broken_links(_pages(spark, root))
 
 
+def fetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Known pages and images that the next crawl must fetch."""
+    return X.fetch_queue(_pages(spark, root), read_table(spark, root, "image_blobs"))
+
+
 def crawl_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per host: how the crawl went."""
     return X.crawl_fetch_summary(_pages(spark, root))

@@ -45,6 +45,16 @@ def store_assets(spark: SparkSession, root: str, assets_path: str | None = None)
     return asset_ops.read_assets(spark, assets_path)
 
 
+def store_named_images(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Store each wiki image under the name of the page that shows it, per site.  A
+    rerun replaces the sites it writes, so it adds nothing."""
+    store_path = store_path or f"{new_run_dir(spark, 'named_images')}/images"
+    rows = asset_ops.named_image_rows(X.article_images(_pages(spark, root)), _blobs(spark, root))
+    asset_ops.write_assets(rows, store_path)
+    return (spark.read.schema(asset_ops.NAMED_SCHEMA).parquet(store_path)
+            .select(*asset_ops.NAMED_COLUMNS))
+
+
 def harvest_images(spark: SparkSession, root: str, ledger_path: str | None = None,
                    assets_path: str | None = None) -> DataFrame:
     """Harvest images of every unfinished wiki site, then mark it finished.
@@ -177,3 +187,22 @@ def discover_wiki_sites(spark: SparkSession, root: str, ledger_path: str | None
                          f"{ledger.path}_merged/{_token()}")
     ledger.rewrite_found(merged)
     return ledger.clean().where(F.col("list_name") == "found").select("url")
+
+
+def sites_by_search_term(spark: SparkSession, root: str, terms: list[str], pages_deep: int = 100,
+                         search_new: bool = True, ledger_path: str | None = None) -> DataFrame:
+    """Sites that the given search terms find, on which result page, and whether each is
+    new; the found list then holds the known and the new sites.  With ``search_new``
+    off nothing is searched and the list stays as it is."""
+    run_dir = new_run_dir(spark, "search")
+    ledger = SiteLedger(spark, ledger_path or f"{run_dir}/ledger")
+    ledger.initialize(read_table(spark, root, "site_ledger"))
+    if not search_new:
+        return spark.createDataFrame([], "term string, url string, first_page int, is_new boolean")
+    known = ledger.clean().where(F.col("list_name") == "found").select("url")
+    hits = X.sites_by_term(_pages(spark, root), terms, pages_deep)
+    found = materialize(
+        hits.join(known.withColumn("known", F.lit(True)), "url", "left")
+        .select("term", "url", "first_page", F.col("known").isNull().alias("is_new")), f"{run_dir}/sites")
+    ledger.rewrite_found(known.union(found.select("url")))
+    return found

@@ -108,12 +108,13 @@ def _document_frequencies(texts: DataFrame, bits: int) -> tuple[np.ndarray, int]
 
 def _sample(labelled: DataFrame, labels: dict[str, int], rows_per_label: int,
             bits: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """About ``rows_per_label`` rows of each label, picked by a hash of the text,
-    as (label index, features, counts), in a fixed order."""
+    """About ``rows_per_label`` distinct texts of each label, picked by a hash, as
+    (label index, features, counts), in a fixed order. Copies count once: they
+    share a hash, so a text with very many copies would otherwise come whole."""
     rates = F.create_map(*(F.lit(x) for label, n in labels.items()
                            for x in (label, rows_per_label / n)))
     chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = labelled.where(chance < F.element_at(rates, F.col("label")))
+    picked = labelled.where(chance < F.element_at(rates, F.col("label"))).distinct()
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,14 +174,14 @@ def fit_language_model(labelled: DataFrame, text_column: str = "text", label_col
     """Fit on the rows of ``labelled`` that have a label and a text with letters.
 
     Document frequencies cover all of these rows. The regression is fitted on
-    about ``rows_per_label`` rows of each label, picked by a hash of their text,
-    so the driver's work does not grow with the table. A fifth of those rows
+    about ``rows_per_label`` distinct texts of each label, picked by a hash, so
+    the driver's work does not grow with the table. A fifth of those texts
     sets the temperature. Without any usable row the model has no labels, and
     everything is undetermined.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")
                            ).where("label IS NOT NULL AND text IS NOT NULL")
-    labels = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n"))
+    labels = {r.label: r.n for r in rows.groupBy("label").agg(F.approx_count_distinct("text").alias("n"))
               .orderBy("label").collect()}
     frequencies, n_texts = _document_frequencies(rows.select("text"), bits)
     idf = np.where(frequencies > 0, np.log((1 + n_texts) / (1 + frequencies)) + 1, 0)

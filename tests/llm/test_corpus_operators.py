@@ -182,3 +182,10 @@ def test_language_model_on_held_out_rows(spark):
     assert language.keep_identified(docs, model).where("doc_id IN (1000, 1001, 1002)").count() == 0
     empty = language.fit_language_model(docs.limit(0))
     assert {r.p.lang_pred for r in docs.select(language.predict_language(empty, "text").alias("p")).collect()} == {"und"}
+
+
+def test_language_sample_takes_copies_once(spark):
+    rows = [("the same text", "aa")] * 3000 + [(f"text {'x' * i}", "aa") for i in range(40)]
+    labelled = spark.createDataFrame(rows, "text string, label string")
+    sample = language._sample(labelled, {"aa": 41}, rows_per_label=41, bits=12)
+    assert len(sample) == 41

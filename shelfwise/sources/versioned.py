@@ -3,14 +3,16 @@
 Rewriting a table in place while reading it loses data, so every rewrite
 goes to ``<path>/v=<n+1>``; readers take the highest committed version.
 A failed write leaves an uncommitted folder that readers ignore and the next
-write replaces.
+write replaces.  Dropping a table adds a version that only says so.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.storage import is_committed
+from shelfwise.sources.storage import is_committed, path_exists, write_bytes
+
+DROPPED = "_DROPPED"
 
 
 class VersionedTable:
@@ -37,7 +39,9 @@ class VersionedTable:
     def current_version(self) -> int | None:
         committed = [v for v in self._versions() if is_committed(self.spark,
                                                                   self.version_path(v))]
-        return committed[-1] if committed else None
+        if not committed or path_exists(self.spark, f"{self.version_path(committed[-1])}/{DROPPED}"):
+            return None
+        return committed[-1]
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -57,3 +61,11 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(n))
         return n
+
+    def drop(self) -> None:
+        """Readers no longer find the table, and the next write starts it anew.
+        Files of old versions stay.  Dropping a missing table does nothing."""
+        if self.exists():
+            folder = self.version_path(self._versions()[-1] + 1)
+            for marker in (DROPPED, "_SUCCESS"):
+                write_bytes(self.spark, f"{folder}/{marker}", b"")

@@ -86,3 +86,48 @@ def test_named_images_are_whole_and_unique(spark, tmp_path):
     want = (crawl.article_images(spark, ROOT).select("site", "page_name", "image_url").distinct()
             .join(usable.select(F.col("url").alias("image_url")), "image_url", "left_semi"))
     assert len(first) == want.count() > 0
+
+
+def stored_fetches(spark):
+    """URL to its successful fetches (time, page_id), empty when all failed."""
+    fetches = defaultdict(list)
+    for r in read_table(spark, ROOT, "crawl_pages").select("page_id", "url", "fetched_at", "http_status", "html").collect():
+        fetches[r.url] += [(r.fetched_at, r.page_id)] if r.http_status == 200 and r.html else []
+    return fetches
+
+
+def test_resolved_pages_and_broken_links(spark):
+    fetches = stored_fetches(spark)
+
+    def state(url):
+        return "missing" if url not in fetches else "ok" if fetches[url] else "failed"
+
+    members = {r.dst for r in crawl.category_members(spark, ROOT).collect()}
+    want = sorted((u, max(fetches[u])[1] if state(u) == "ok" else None, state(u)) for u in members)
+    assert sorted(tuple(r) for r in crawl.resolve_pages(spark, ROOT).collect()) == want and want
+    links = [(r.page_id, r.link) for r in crawl.resolve_urls(spark, ROOT).collect()]
+    broken = sorted((p, u, state(u)) for p, u in links if state(u) != "ok")
+    assert sorted(tuple(r) for r in crawl.broken_links(spark, ROOT).collect()) == broken and broken
+
+
+def test_merged_sites_are_known_and_new_ones_once(spark):
+    root = data_root()
+    known = {r.url for r in crawl.url_ledger(spark, root).where("list_name = 'found'").collect()}
+    new = {r.url for r in crawl.discover_sites(spark, root).collect()}
+    assert sorted(r.url for r in crawl.merge_sites(spark, root).collect()) == sorted(known | new)
+    assert sorted(r.url for r in crawl.merge_sites(spark, root, search_new=False).collect()) == sorted(known)
+    assert known and new - known
+
+
+def test_inventory_summary_counts_the_collected_vehicles(spark):
+    groups = defaultdict(list)
+    for r in harvest.collect_vehicles(spark, ROOT).collect():
+        groups[r.model and r.model.split(" ")[0], r.year, r.new_or_used].append(r)
+    want = {}
+    for key, cars in groups.items():
+        miles = [r.odometer for r in cars if r.odometer is not None]
+        want[key] = (len(cars), len({r.vin for r in cars} - {None}),
+                     round(sum(miles) / len(miles), 6) if miles else None, max(miles, default=None))
+    got = {tuple(r)[:3]: (*tuple(r)[3:5], r.avg_odometer and round(r.avg_odometer, 6), r.max_odometer)
+           for r in harvest.vehicle_inventory_summary(spark, ROOT).collect()}
+    assert got == want and want

@@ -110,13 +110,18 @@ def test_resolved_pages_and_broken_links(spark):
     assert sorted(tuple(r) for r in crawl.broken_links(spark, ROOT).collect()) == broken and broken
 
 
-def test_merged_sites_are_known_and_new_ones_once(spark):
-    root = data_root()
+def test_merged_sites_are_known_and_new_ones_once(spark, tmp_path):
+    # A made-up ledger that knows another site in place of one that searches find.
+    root = str(tmp_path)
+    read_table(spark, ROOT, "crawl_pages").write.parquet(f"{root}/crawl_pages.parquet")
+    ledger = read_table(spark, ROOT, "site_ledger")
+    ledger.withColumn("line", F.replace("line", F.lit("grandlore"), F.lit("oldlore"))).write.parquet(
+        f"{root}/site_ledger.parquet")
     known = {r.url for r in crawl.url_ledger(spark, root).where("list_name = 'found'").collect()}
     new = {r.url for r in crawl.discover_sites(spark, root).collect()}
     assert sorted(r.url for r in crawl.merge_sites(spark, root).collect()) == sorted(known | new)
     assert sorted(r.url for r in crawl.merge_sites(spark, root, search_new=False).collect()) == sorted(known)
-    assert known and new - known
+    assert known & new and known - new and new - known
 
 
 def test_inventory_summary_counts_the_collected_vehicles(spark):

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 class License(NamedTuple):
     label: str
-    keyword: str          # a word that every spelling of the name contains
+    keyword: str          # every spelling of the name contains one of these words, split at "|"
     name: str
     identifier: str | None = None
     page: str | None = None
@@ -25,7 +25,7 @@ class Rule(NamedTuple):
     name: str
     label: str
     priority: int         # lower goes first
-    keyword: str          # the rule is tried only where these words occur
+    keyword: str          # the rule is tried only where one of these, split at "|", occurs
     pattern: str
     confidence: float
 
@@ -40,7 +40,7 @@ LICENSES = [
     License("x11", "x11", r"x11", "x11"),
     License("apache-2", "apache", rf"apache(?: software)?(?: license)? {V}2(?: 0)?", "apache 2 0",
             r"apache org licenses license 2 0",
-            ("subject to the terms and conditions of this license each contributor",
+            ("each contributor hereby grants",
              r"each contributor hereby grants to you a perpetual worldwide")),
     License("apache-1.1", "apache", rf"apache(?: software)?(?: license)? {V}1 1", "apache 1 1",
             r"apache org licenses license 1 1"),
@@ -81,7 +81,7 @@ LICENSES = [
             r"opensource org licenses? bsd 2 clause",
             ("redistributions in binary form",
              r"redistributions in binary form must reproduce the above copyright notice")),
-    License("0bsd", "bsd", r"(?:zero clause|0 clause|free public) bsd|0bsd", "0bsd"),
+    License("0bsd", "bsd|0bsd", r"(?:zero clause|0 clause|free public) bsd|0bsd", "0bsd"),
     License("bsd", "bsd", r"bsd(?: style)?", None, r"opensource org licenses? bsd"),
     License("isc", "isc", r"isc", "isc", r"opensource org licenses? isc",
             ("permission to use copy modify and",
@@ -140,7 +140,7 @@ LICENSES = [
     License("artistic-2.0", "artistic", r"artistic license 2 0", "artistic 2 0",
             r"opensource org licenses? artistic license 2 0"),
     License("artistic-1.0", "artistic", r"artistic license(?: 1 0)?", "artistic 1 0"),
-    License("python-2.0", "python", r"python software foundation license|psf license", "python 2 0",
+    License("python-2.0", "python|psf", r"python software foundation|psf", "python 2 0",
             r"docs python org 3 license"),
     License("php-3.01", "php", r"php license(?: version 3 01?)?", "php 3 01", r"php net license"),
     License("ruby", "ruby", r"ruby license", "ruby"),
@@ -163,9 +163,9 @@ LICENSES = [
     License("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)?", "ncsa"),
     License("upl-1.0", "universal", r"universal permissive license(?: {V}1 0)?".replace("{V}", V), "upl 1 0"),
     License("vim", "vim", r"vim", "vim"),
-    License("beerware", "beer", r"beer ?ware", "beerware", None,
+    License("beerware", "beer|beerware", r"beer ?ware", "beerware", None,
             ("buy me a beer", r"you can buy me a beer in return")),
-    License("openrail", "rail", r"(?:creativeml |bigscience )?open ?rail m?", None),
+    License("openrail", "rail|openrail", r"(?:creativeml |bigscience )?open ?rail(?: m)?", None),
     License("llama-2", "llama", r"llama 2 community license", None),
     License("llama-3", "llama", r"llama 3(?: \d)? community license", None),
 ]
@@ -175,9 +175,9 @@ GENERAL_RULES = [
     Rule("all rights reserved", "all-rights-reserved", 6, "rights reserved", r"all rights reserved", 0.8),
     Rule("public domain", "public-domain", 6, "public domain",
          r"(?:released into|dedicated to|in) the public domain", 0.7),
-    Rule("no commercial use", "non-commercial", 7, "commercial",
+    Rule("no commercial use", "non-commercial", 7, "commercial|noncommercial",
          r"(?:for )?non ?commercial use only|no commercial use", 0.6),
-    Rule("do not distribute", "no-redistribution", 7, "distribute",
+    Rule("do not distribute", "no-redistribution", 7, "distribute|redistribution",
          r"do not (?:copy or )?distribute|redistribution is prohibited", 0.5),
 ]
 

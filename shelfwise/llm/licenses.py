@@ -42,7 +42,8 @@ def _compiled(rules: tuple[Rule, ...]) -> tuple[ahocorasick.Automaton, list[re.P
     """An automaton from keywords, as whole words, to rule numbers; and the patterns."""
     by_keyword = defaultdict(list)
     for i, rule in enumerate(rules):
-        by_keyword[f" {rule.keyword} "].append(i)
+        for keyword in rule.keyword.split("|"):
+            by_keyword[f" {keyword} "].append(i)
     automaton = ahocorasick.Automaton()
     for keyword, numbers in by_keyword.items():
         automaton.add_word(keyword, numbers)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import chat, decontaminate, licenses, quality, tokens, urls
-from shelfwise.llm.license_rules import Rule
+from shelfwise.llm.license_rules import GRANT, Rule, signature_rules
 from shelfwise.llm.queries import URL_RULES, conversation_digests
 
 WORDS = ["alpha", "beta", "gamma", "delta", "É", "日本", "a1", "#x", "<b>", "mit", "under", "the", "license"]
@@ -119,6 +119,33 @@ def test_rules_run_only_behind_their_keyword():
     assert licenses.scan_text(b"a key word here", rules, {})["detections"][0]["first_word"] == 1
 
 
+def spellings(pattern: str) -> set[str]:
+    """All texts that a pattern of words, ``(?:a|b)``, ``[ab]``, ``\\d`` and ``?`` matches."""
+    pattern = re.sub(r"\[(.)(.)\]", r"(?:\1|\2)", pattern.replace(r"\d", "4"))
+    pattern = re.sub(r"([^)])\?(?!:)", lambda m: m[0] if m[1] == "(" else f"(?:{m[1]})?", pattern)
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        choices = group[1].split("|") + [""] * bool(group[2])
+        return set().union(*(spellings(pattern[:group.start()] + c + pattern[group.end():]) for c in choices))
+    return set(pattern.split("|"))
+
+
+def test_every_spelling_of_every_rule_is_found():
+    assert spellings(r"a(?: b|c)?[de]|f ?\d") == {"a bd", "a be", "acd", "ace", "ad", "ae", "f 4", "f4"}
+    missed = [(rule.name, text) for rule in signature_rules()
+              for text in spellings(f"(?:{rule.pattern.replace(GRANT, 'licensed under ')})")
+              if not licenses.scan_text(text.encode(), (rule,), {})["detections"]]
+    assert missed == []
+
+
+def test_license_spellings_in_one_word():
+    # Made-up notices.
+    notices = {"CreativeML OpenRAIL-M license": "openrail", "the OpenRAIL license": "openrail",
+               "released under the Beerware license": "beerware", "0BSD license": "0bsd", "PSF license": "python-2.0",
+               "for noncommercial use only": "non-commercial", "redistribution is prohibited": "no-redistribution"}
+    rules = tuple(signature_rules())
+    assert {text: licenses.scan_text(text.encode(), rules, {})["detections"][0]["label"] for text in notices} == notices
+
+
 @pytest.mark.parametrize("bound", [64 << 20, 60])
 def test_benchmark_hits_match_plain_python(spark, bound):
     pick = random.Random(7)

@@ -226,11 +226,9 @@ def predict_language(model: LanguageModel, text: str | Column) -> Column:
     return predict(F.col(text) if isinstance(text, str) else text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text",
-                    min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is known with at least ``min_score``,
-    all columns kept. Null texts and texts without a letter go."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that get a language, however low its score, all
+    columns kept. Null texts and texts without a letter go."""
     found = free_name(docs, "language")
     return (docs.withColumn(found, predict_language(model, text_column))
-            .where((F.col(found)["lang_pred"] != UNDETERMINED) & (F.col(found)["score"] >= min_score))
-            .drop(found))
+            .where(F.col(found)["lang_pred"] != UNDETERMINED).drop(found))

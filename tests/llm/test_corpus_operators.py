@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 import xxhash
@@ -180,6 +181,8 @@ def test_language_model_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert [found[i].lang_pred for i in (1000, 1001, 1002, 1003)] == ["und", "und", "und", "bb"]
     assert language.keep_identified(docs, model).where("doc_id IN (1000, 1001, 1002)").count() == 0
+    unsure = replace(model, temperature=1e6)  # every label scores about a third
+    assert language.keep_identified(docs, unsure).count() == len(rows) + 1
     empty = language.fit_language_model(docs.limit(0))
     assert {r.p.lang_pred for r in docs.select(language.predict_language(empty, "text").alias("p")).collect()} == {"und"}
 

@@ -87,7 +87,8 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The id and counts of each text; all counts are 0 for null and wordless texts.
 
     Words are runs of characters other than ASCII white space. ``word_chars``
-    are their characters, and ``n_capitals`` counts A to Z.
+    are their characters, ``n_capitals`` counts A to Z and ``n_marks``
+    exclamation marks.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     spaced = F.when(text.rlike(r"[\x09\x0B-\x0D]"), F.translate(text, OTHER_BLANKS, " " * 5)
@@ -102,10 +103,11 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     counted = docs.select(
         F.col(id_column).alias("id"), _let(F.split(spaced, " "), by_word).alias("by_word"),
         F.char_length(text).alias("n_chars"), _times_found(text, SYMBOL).alias("n_symbols"),
-        _times_found(text, CAPITAL).alias("n_capitals"), repeated_lines(text).alias("n_dup_lines"))
+        _times_found(text, CAPITAL).alias("n_capitals"), _times_found(text, "!").alias("n_marks"),
+        repeated_lines(text).alias("n_dup_lines"))
     counts = {"n_words": F.col("by_word.n_words"), "n_repeat_words": F.col("by_word.n_repeat_words"),
               "word_chars": F.col("n_chars") - F.col("by_word.n_blanks"),
-              **{c: F.col(c) for c in ("n_symbols", "n_capitals", "n_dup_lines")}}
+              **{c: F.col(c) for c in ("n_symbols", "n_capitals", "n_marks", "n_dup_lines")}}
     return counted.select("id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
@@ -119,6 +121,7 @@ FEATURES: dict[str, Callable[[], Column]] = {
     "characters a word": lambda: _per("word_chars", "n_words"),
     "symbols a character": lambda: _per("n_symbols", "word_chars"),
     "capitals a character": lambda: _per("n_capitals", "word_chars"),
+    "marks a word": lambda: _per("n_marks", "n_words"),
     "repeated lines a word": lambda: _per("n_dup_lines", "n_words"),
     "repeated words a word": lambda: _per("n_repeat_words", "n_words"),
 }

@@ -67,6 +67,15 @@ def test_learned_rules_reject_bad_rows_only(spark):
     assert quality.learn_rules(statistics.limit(0), labels) == []
 
 
+def test_rules_tell_texts_apart_by_exclamation_marks(spark):
+    texts = [f"plain words number {i}{end}" for end in ("..", "!!") for i in range(100, 250)]
+    statistics = quality.text_statistics(table(spark, texts))
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(300)], "doc_id long, quality int")
+    rules = quality.learn_rules(statistics, labels)
+    rejected = {r.id for r in statistics.where(quality.rejected_by(rules).isNotNull()).collect()}
+    assert rejected == set(range(150, 300))
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -172,7 +172,7 @@ def _gain(bad: float, good: float, bad_before: float, good_before: float) -> flo
 
 def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                 label_column: str = "quality", cuts: int = 24, max_thresholds: int = 3,
-                max_rules: int = 8, min_precision: float = 0.95, min_rows: int = 5) -> list[Rule]:
+                min_precision: float = 0.95, min_rows: int = 5) -> list[Rule]:
     """Rules for bad rows (label 0) from ``text_statistics`` and labels.
 
     A rule is kept when at least ``min_precision`` of the held-back rows that it
@@ -205,7 +205,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_
 
     rules: list[Rule] = []
     rest = table
-    while len(rules) < max_rules:
+    while True:
         grown = _grow(rest.where("NOT held_back"), values, binned, max_thresholds)
         pruned = _prune(rest.where("held_back"), grown, binned, min_precision, min_rows) if grown else ()
         if not pruned:

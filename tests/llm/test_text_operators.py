@@ -76,6 +76,26 @@ def test_rules_tell_texts_apart_by_exclamation_marks(spark):
     assert rejected == set(range(150, 300))
 
 
+def test_every_kind_of_bad_text_gets_its_rule(spark):
+    # Per kind, one statistic is far too low or far too high.
+    usual = {"words": 1000, "chars": 4, "symbols": 0.1, "capitals": 0.1, "marks": 0.1, "lines": 0.1, "repeats": 0.1}
+    kinds = [usual] + [usual | {name: usual[name] * times} for name in usual for times in (0.5, 5)][:11]
+    rows = []
+    for i in range(60 * len(kinds)):
+        k = kinds[i % len(kinds)]
+        chars = k["words"] * k["chars"]
+        rows.append((i, k["words"], chars, k["symbols"] * chars, k["capitals"] * chars,
+                     *(k[name] * k["words"] for name in ("marks", "lines", "repeats"))))
+    names = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_dup_lines", "n_repeat_words"]
+    statistics = spark.createDataFrame([(i, *map(float, counts)) for i, *counts in rows],
+                                       "id long, " + ", ".join(f"{name} double" for name in names))
+    labels = statistics.selectExpr("id AS doc_id", f"int(id % {len(kinds)} = 0) AS quality")
+    rules = quality.learn_rules(statistics, labels)
+    rejected = {r.id for r in statistics.where(quality.rejected_by(rules).isNotNull()).collect()}
+    assert len(rules) == len(kinds) - 1
+    assert rejected == {i for i in range(len(rows)) if i % len(kinds)}
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -1,6 +1,8 @@
 """Mixing sources to target weights.
 
-The mix is made of blocks of equally many words. Sources get whole blocks by
+The mix is made of blocks of equally many words, one each unless told
+otherwise, so that the smallest sources get their share too. However many
+blocks there are, only a few per source are ranked. Sources get whole blocks by
 Sainte-Laguë apportionment: the next block always goes to the highest quotient
 of votes and odd divisors 1, 3, 5, ..., which keeps every share as close to its
 target as whole blocks allow. Large sources are dealt over shards by a seeded
@@ -142,7 +144,7 @@ def _row_hash(id_column: str, text_column: str, seed: int) -> Column:
 
 def mix_sources(docs: DataFrame, weights: DataFrame | list[float], id_column: str = "doc_id",
                 text_column: str = "text", source_column: str = "source", share: float = 1.5,
-                max_repeats: int = 2, block_words: int = 64, seed: int = 0) -> DataFrame:
+                max_repeats: int = 2, block_words: int = 1, seed: int = 0) -> DataFrame:
     """How many words of each row the mix takes, repeats counted.
 
     ``weights`` are ``(source, weight)`` rows, or a list that is dealt in turn
@@ -160,7 +162,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | list[float], id_column: st
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | list[float], id_column: str = "doc_id",
                     text_column: str = "text", source_column: str = "source", share: float = 1.5,
-                    max_repeats: int = 2, block_words: int = 64, seed: int = 0) -> DataFrame:
+                    max_repeats: int = 2, block_words: int = 1, seed: int = 0) -> DataFrame:
     """The mix itself: whole rows of ``docs``, repeated as often as they are taken.
 
     A row at the end of its shard's quota is taken when at least half of it is

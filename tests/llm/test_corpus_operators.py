@@ -117,6 +117,17 @@ def test_mix_meets_its_targets(spark, monkeypatch, shard_words):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_tiny_sources_get_their_share(spark):
+    rows = [("w " * 90, "big")] * 100 + [("w " * 70, "short"), ("w " * 40, "rare"), ("w " * 9, "rare"), ("w", "word")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("big", 1.0), ("short", 1.0), ("rare", 0.0015), ("word", 1.0)],
+                                    "source string, weight double")
+    got = {r.source: r for r in mixing.mix_sources(docs, weights, share=1.0).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert 10 < got["rare"].target < 20 and got["short"].target == 140
+    assert all(abs(r.taken - r.target) <= 1 for r in got.values())
+
+
 def test_mixed_documents_are_whole_rows(spark):
     docs = corpus(spark)
     mixed = mixing.mixed_documents(docs, [3.0, 1.0, 2.0], block_words=8)

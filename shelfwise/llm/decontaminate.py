@@ -5,8 +5,9 @@ every task, which slides the same window over the training texts, verifies each
 hash hit word by word, and marks the words of every true hit. Documents or
 just the marked spans can then be removed.
 
-Items are broadcast in groups of bounded size. A test set above that bound is
-scanned group by group, each pass adding its hits to those before.
+A test set whose index fits a bound is broadcast whole. A larger one is cut into
+groups. Each has a pass of its own, which is written before the next group is
+read, so no process holds more than a few groups.
 """
 
 from __future__ import annotations
@@ -23,12 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import LOWER_ALNUM, alnum_words, free_name, utf8
+from shelfwise.sources.storage import checkpoint
 
 HITS_TYPE = "struct<n_words: bigint, spans: array<struct<first: bigint, end: bigint>>, items: array<string>>"
 #: Odd multiplier of the rolling window hash.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Hash bits of the first, quick test.
 FILTER_BITS = 20
+#: Windows in one piece of an item at most; groups are made of whole pieces.
+PIECE_WINDOWS = 4096
+#: About the memory of one window in the index, besides 8 bytes a word.
+WINDOW_BYTES = 400
 
 
 class WindowIndex:
@@ -87,16 +93,22 @@ def _index(_key: str, items: Broadcast, window: int) -> WindowIndex:
     return WindowIndex(items.value, window)
 
 
-def _item_groups(benchmark: DataFrame, id_column: str, text_column: str,
-                 max_broadcast_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in groups of about ``max_broadcast_bytes`` of text each."""
-    items = benchmark.select(F.col(id_column).cast("string").alias("id"), utf8(text_column).alias("text")
-                             ).where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = -(-size // max_broadcast_bytes)
-    for group in range(groups):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group).collect()
-        yield [(row.id, bytes(row.text)) for row in rows]
+def _item_pieces(benchmark: DataFrame, id_column: str, text_column: str, window: int) -> DataFrame:
+    """``(id, text, windows)``: pieces of the items that together have the same
+    windows, and how many each has."""
+    most = PIECE_WINDOWS
+
+    @F.pandas_udf("array<struct<text: binary, windows: bigint>>")
+    def cut(texts: pd.Series) -> pd.Series:
+        rows = []
+        for words in map(alnum_words, texts):
+            n = max(len(words) - window + 1, min(len(words), 1))
+            rows.append([{"text": b" ".join(words[i:i + most + window - 1]), "windows": min(most, n - i)}
+                         for i in range(0, n, most)])
+        return pd.Series(rows, dtype=object)
+
+    return benchmark.select(F.col(id_column).cast("string").alias("id"),
+                            F.explode(cut(utf8(text_column))).alias("piece")).select("id", "piece.*")
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, into: str, text_column: str = "text",
@@ -110,6 +122,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, into: str, text_column
     window is one window itself; one without words never occurs. A null text
     has no words. Items with a null id mark words but are not listed. Repeated
     rows of either table change nothing else.
+
+    ``max_broadcast_bytes`` is about the memory of the index that a task may
+    hold. Above it, ``docs`` is scanned and written once per group of items.
     """
     spark = docs.sparkSession
 
@@ -128,19 +143,31 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, into: str, text_column
 
         return find(text)
 
-    passes = [search(utf8(text_column), spark.sparkContext.broadcast(group))
-              for group in _item_groups(benchmark, item_id, item_text, max_broadcast_bytes)]
-    if not passes:
-        passes = [search(utf8(text_column), spark.sparkContext.broadcast([]))]
-    if len(passes) == 1:
-        return docs.withColumn(into, passes[0])
-    parts = [free_name(docs, f"{into}_{i}") for i in range(len(passes))]
-    found = docs.withColumns(dict(zip(parts, passes, strict=True)))
-    spans = F.array_sort(F.flatten(F.array(*(F.col(p)["spans"] for p in parts))))
-    return found.withColumn(into, F.struct(
-        F.col(parts[0])["n_words"].alias("n_words"), _merged(spans).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(p)["items"] for p in parts))))).alias("items"),
-    )).drop(*parts)
+    def sent(items: DataFrame) -> Broadcast:
+        return spark.sparkContext.broadcast([(row.id, bytes(row.text)) for row in items.collect()])
+
+    pieces = checkpoint(_item_pieces(benchmark, item_id, item_text, window))
+    n_pieces, n_windows = pieces.agg(F.count("*"), F.coalesce(F.sum("windows"), F.lit(0))).first()
+    groups = min(-(-n_windows * (WINDOW_BYTES + 8 * window) // max_broadcast_bytes), n_pieces)
+    if groups <= 1:
+        return docs.withColumn(into, search(utf8(text_column), sent(pieces)))
+    before, new = free_name(docs, f"{into}_before"), free_name(docs, f"{into}_new")
+    found = docs.withColumn(before, F.lit(None).cast(HITS_TYPE))
+    for group in range(groups):
+        items = sent(pieces.where(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group))
+        if items.value:
+            found = checkpoint(found.withColumn(new, search(utf8(text_column), items))
+                               .withColumn(before, _both(F.col(before), F.col(new))).drop(new))
+        items.destroy()
+    return found.withColumn(into, F.col(before)).drop(before)
+
+
+def _both(before: Column, new: Column) -> Column:
+    """The hits of two groups of items in one text; ``before`` is null at first."""
+    spans = F.array_sort(F.concat(before["spans"], new["spans"]))
+    return F.when(before.isNull(), new).otherwise(F.struct(
+        new["n_words"].alias("n_words"), _merged(spans).alias("spans"),
+        F.array_sort(F.array_union(before["items"], new["items"])).alias("items")))
 
 
 def _merged(spans: Column) -> Column:

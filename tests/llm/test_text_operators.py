@@ -206,6 +206,22 @@ def test_benchmark_hits_match_plain_python(spark, bound):
     assert nothing.count() == len(texts) and nothing.columns == ["doc_id", "text", "hits", "score"]
 
 
+def test_large_test_sets_are_sent_in_parts(spark, monkeypatch, capsys):
+    sizes, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda items: sizes.append(len(items)) or send(items))
+    monkeypatch.setattr(decontaminate, "PIECE_WINDOWS", 20)
+    item = " ".join(f"w{i}" for i in range(300))
+    found = decontaminate.benchmark_hits(
+        table(spark, [f"x {item} y", "w1 w2"]), spark.createDataFrame([(1, item)], "item_id long, text string"),
+        "found", max_broadcast_bytes=50_000)
+    assert len(sizes) > 1 and sum(sizes) == 15 and max(sizes) < 15
+    found.explain()
+    assert "Python" not in capsys.readouterr().out  # every pass is written by now
+    rows = found.orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.found.spans] for r in rows] == [[(1, 301)], []]
+    assert [r.found["items"] for r in rows] == [["1"], []]
+
+
 def test_urls(spark):
     cases = {
         "http://a.com/x?q": ("a.com", "/x", "com/", "allow"),

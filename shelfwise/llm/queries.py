@@ -17,12 +17,16 @@ from shelfwise.llm import (
     language,
     licenses,
     mixing,
+    prefix_trie,
     quality,
     sharding,
     simhash,
     tokens,
+    topk,
     urls,
+    whitening,
 )
+from shelfwise.llm.vectors import is_finite_vector, on_grid
 from shelfwise.sources.storage import checkpoint
 from shelfwise.sources.tables import read_table
 
@@ -30,6 +34,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 SHARD_BYTES = 32 << 20
+WHITE_COMPONENTS = 16
+#: Embeddings are whitened as whole numbers on a grid that starts here.
+GRID_OFFSET = 1_000_000
+WHITENED_SCHEMA = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                   "identity_error double")
 URL_RULES = [
     ("com/", urls.ALLOW), ("example.com/en/", urls.BLOCK), ("www.example.com/en/", urls.ALLOW),
     ("net/es/", urls.BLOCK), ("net/fr/", urls.BLOCK),
@@ -79,6 +88,17 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
              "formatted_chars")
 
 
+def shared_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations ``(conv_id, turns)`` share, with what encoding
+    it once would save and a digest of the ids of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(conversations)
+    return nodes.join(prefix_trie.id_list_digests(ends), "node", "left").select(
+        F.col("first_id").alias("conv_id"), F.col("depth").cast("long").alias("depth"),
+        F.col("parent_first_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes of each document."""
     return mixing.mix_sources(read_table(spark, root, "documents"), MIX_WEIGHTS).select(
@@ -129,6 +149,34 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
                         ).withColumn("contaminated", F.col("n_hit") > 0)
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, one row each.
+
+    ``deviation`` is NULL where it exceeds 64 bits."""
+    rows = read_table(spark, root, "embeddings").where(is_finite_vector("embedding")).select(
+        "vec_id", on_grid("embedding", offset=GRID_OFFSET).alias("x"))
+    model = whitening.fit_whitening(rows, "x", WHITE_COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    n, sums = F.lit(model.n).cast("long"), F.array(*(F.lit(int(s)).cast("long") for s in model.sums))
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return (whitening.usable_vectors(rows, "x")
+            .select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whiten(model, "x")).alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(whitening.identity_error(rows, model, "x")).alias("identity_error")))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every 20th embedding, the 20 others with the highest inner product."""
+    vectors = read_table(spark, root, "embeddings").where(is_finite_vector("embedding")).select(
+        "vec_id", on_grid("embedding").alias("vector"))
+    return topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict for each page's URL."""
     pages = read_table(spark, root, "pages").select("page_id", "url")

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,15 @@ from pyspark.sql import functions as F
 from shelfwise.session import new_run_dir
 from shelfwise.sources.storage import materialize
 
-NODE_SCHEMA = ("node binary, parent binary, depth int, first_id {id}, parent_first_id {id}, n_convs long, "
+SUMS = ["n_convs", "n_children", "n_leaves", "saved_chars"]
+#: What is left of a node when its last turn is stripped.
+PEELED = ["path", "chars", "first_id", *SUMS]
+NODE_SCHEMA = ("node binary, parent binary, depth int, first_id long, parent_first_id long, n_convs long, "
                "n_children long, n_leaves long, saved_chars long")
+LEVEL_SCHEMA = ("node binary, depth int, parent binary, path array<binary>, chars array<int>, first_id long, "
+                "n_convs long, n_children long, n_leaves long, saved_chars long")
+#: Levels reached by this many conversations at most are peeled together, up to this many turns.
+FEW_CONVERSATIONS, LOCAL_TURNS = 1000, 1_000_000
 EMPTY_ARRAY_OF_STEPS = "array(struct(unhex(sha2('', 256)) AS node, 0 AS chars))"
 
 
@@ -51,15 +60,72 @@ def prefix_steps(turns: str | Column) -> Column:
     return F.coalesce(steps, F.expr(EMPTY_ARRAY_OF_STEPS))
 
 
+def _local_peel(top: int):
+    """Peel every level down from the deepest to ``top`` for the conversations below one
+    node of that level, and return all their nodes."""
+    def peel(rows: pd.DataFrame) -> pd.DataFrame:
+        ended: dict[int, list] = {}
+        for path, chars, first_id, *sums in rows[PEELED].itertuples(index=False, name=None):
+            ended.setdefault(len(path) - 1, []).append((path, chars, first_id, np.array(sums)))
+        found, level = [], {}
+        for depth in range(max(ended), top - 1, -1):
+            stripped = [(path, chars, first_id, np.array([sums[0], 1, *sums[2:]]))
+                        for path, chars, first_id, sums in level.values()]
+            level = {}
+            for path, chars, first_id, sums in ended.get(depth, []) + stripped:
+                held = level.get(path[depth])
+                if held is not None:
+                    path, chars, sums = held[0], held[1], held[3] + sums
+                    first_id = min((i for i in (held[2], first_id) if not pd.isna(i)), default=None)
+                level[path[depth]] = (path, chars, first_id, sums)
+            for node, (path, chars, _, sums) in level.items():
+                sums[2] = max(sums[2], 1)
+                sums[3] += (sums[0] - 1) * chars[depth]
+                found.append((node, depth, path[depth - 1], *level[node][:3], *sums))
+        nodes = pd.DataFrame(found, columns=["node", "depth", "parent", *PEELED])
+        # Only the nodes of the last level are peeled further.
+        for column in ("path", "chars"):
+            nodes[column] = [kept[:top + 1] if depth == top else None
+                             for kept, depth in zip(nodes[column], nodes["depth"], strict=True)]
+        return nodes
+    return peel
+
+
+def _level(members: DataFrame, depth: int) -> DataFrame:
+    """The nodes of one level from the conversations that end there and the stripped
+    nodes of the level below."""
+    chars = F.get("chars", F.lit(depth))
+    return members.groupBy(F.get("path", F.lit(depth)).alias("node")).agg(
+        F.first("path").alias("path"), F.first("chars").alias("chars"), F.min("first_id").alias("first_id"),
+        *(F.sum(c).alias(c) for c in SUMS)
+    ).select("node", F.lit(depth).alias("depth"), F.get("path", F.lit(depth - 1)).alias("parent"), "path", "chars",
+             "first_id", "n_convs", "n_children", F.greatest("n_leaves", F.lit(1).cast("long")).alias("n_leaves"),
+             (F.col("saved_chars") + (F.col("n_convs") - 1) * chars).alias("saved_chars"))
+
+
+def _rounds(longest: list[int]) -> list[tuple[int, int]]:
+    """``(top, bottom)`` levels to peel at once, from the bottom up; ``longest[d]`` is the
+    number of conversations with ``d`` turns or more."""
+    rounds, bottom = [], len(longest) - 1
+    while bottom >= 0:
+        top = bottom
+        while top > 1 and longest[top - 1] <= FEW_CONVERSATIONS and (
+                longest[top - 1] * (bottom - top + 2) <= LOCAL_TURNS):
+            top -= 1
+        rounds.append((top, bottom))
+        bottom = top - 1
+    return rounds
+
+
 def prefix_trie(conversations: DataFrame, id_column: str = "conv_id",
                 turns_column: str = "turns") -> tuple[DataFrame, DataFrame]:
     """The nodes of the trie, and the node at which each conversation ends.
 
-    ``conversations`` has one row per conversation; ``turns_column`` is an array of
-    structs with ``role`` and ``text``. The first result has one row per node:
-    ``node`` and ``parent`` (hashes; the root has no parent), ``depth`` (turns;
-    0 for the root), ``first_id`` (the smallest id of its conversations, so its turns
-    are the first ``depth`` turns of that conversation), ``parent_first_id``,
+    ``conversations`` has one row per conversation, with a whole-number id;
+    ``turns_column`` is an array of structs with ``role`` and ``text``. The first result
+    has one row per node: ``node`` and ``parent`` (hashes; the root has no parent),
+    ``depth`` (turns; 0 for the root), ``first_id`` (the smallest id of its conversations,
+    so its turns are the first ``depth`` turns of that conversation), ``parent_first_id``,
     ``n_convs``, ``n_children``, ``n_leaves`` (nodes without children in its subtree,
     itself included) and ``saved_chars`` (code points that its subtree saves when each
     node's turn is encoded once instead of once per conversation). The second result is
@@ -67,50 +133,51 @@ def prefix_trie(conversations: DataFrame, id_column: str = "conv_id",
 
     Conversations without turns end at the root. Repeated rows count as often as they
     occur. Null ids count, but are never the smallest unless there is no other. Other
-    columns are ignored. An empty table gives no nodes. Each level of the trie takes one
-    job, so the number of jobs is that of the turns of the longest conversation.
+    columns are ignored. An empty table gives no nodes.
+
+    A level takes one job. Levels that only a few very long conversations reach are
+    peeled together, each beginning of them in one task, so that one conversation with
+    thousands of turns does not take thousands of jobs.
     """
     spark = conversations.sparkSession
     folder = new_run_dir(spark, "prefix-trie")
-    paths = conversations.select(F.col(id_column).alias("id"), prefix_steps(turns_column).alias("steps"))
+    paths = conversations.select(F.col(id_column).cast("long").alias("id"), prefix_steps(turns_column).alias("steps"))
+    paths = paths.select("id", F.col("steps.node").alias("path"), F.col("steps.chars").alias("chars"),
+                         (F.size("steps") - 1).alias("depth"))
     # Ordered by depth, so that each level reads only its own part of the files.
-    paths = materialize(paths.withColumn("depth", F.size("steps") - 1).repartitionByRange("depth", "id"),
-                        f"{folder}/paths")
-    ends = paths.select("id", F.element_at("steps", -1)["node"].alias("node"))
-    deepest = paths.agg(F.max("depth")).first()[0]
-    if deepest is None:
-        id_type = paths.schema["id"].dataType.simpleString()
-        return spark.createDataFrame([], NODE_SCHEMA.format(id=id_type)), ends
+    paths = materialize(paths.repartitionByRange("depth", "id"), f"{folder}/paths")
+    ends = paths.select("id", F.element_at("path", -1).alias("node"))
+    lengths = {r.depth: r["count"] for r in paths.groupBy("depth").count().collect()}
+    if not lengths:
+        return spark.createDataFrame([], NODE_SCHEMA), ends
+    longest = list(accumulate(lengths.get(d, 0) for d in range(max(lengths), -1, -1)))[::-1]
 
     none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     peeled, levels = None, []
-    for depth in range(deepest, -1, -1):
-        members = paths.where(F.col("depth") == depth).select(
-            "steps", F.col("id").alias("first_id"), one.alias("n_convs"), none.alias("n_children"),
+    for top, bottom in _rounds(longest):
+        members = paths.where(F.col("depth").between(top, bottom)).select(
+            "path", "chars", F.col("id").alias("first_id"), one.alias("n_convs"), none.alias("n_children"),
             none.alias("n_leaves"), none.alias("saved_chars"))
         if peeled is not None:
             members = members.union(peeled)
-        last = F.element_at("steps", -1)
-        level = members.groupBy(last["node"].alias("node")).agg(
-            F.first("steps").alias("steps"), F.min("first_id").alias("first_id"),
-            *(F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_chars")))
-        level = level.withColumns({
-            "depth": F.lit(depth), "parent": F.get("steps", F.lit(depth - 1))["node"],
-            "n_leaves": F.greatest("n_leaves", one),
-            "saved_chars": F.col("saved_chars") + (F.col("n_convs") - 1) * last["chars"]})
-        levels.append(f"{folder}/depth-{depth}")
+        if top == bottom:
+            level = _level(members, top)
+        else:
+            level = members.groupBy(F.get("path", F.lit(top))).applyInPandas(_local_peel(top), LEVEL_SCHEMA)
+        levels.append(f"{folder}/depth-{top}")
         level = materialize(level, levels[-1])
-        peeled = level.select(F.slice("steps", 1, depth), "first_id", "n_convs", one, "n_leaves", "saved_chars")
+        peeled = level.where(F.col("depth") == top).select(
+            F.slice("path", 1, top), F.slice("chars", 1, top), "first_id", "n_convs", one, "n_leaves", "saved_chars")
 
-    nodes = spark.read.schema(level.schema).parquet(*levels).drop("steps")
+    nodes = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).drop("path", "chars")
     root = level.select(F.col("node").alias("parent"), F.col("first_id").alias("parent_first_id"))
     parents = nodes.where("n_children > 0 AND depth > 0").select(
         F.col("node").alias("parent"), F.col("first_id").alias("parent_first_id"))
     # The root is the parent of a whole level, so it is added without dealing rows by parent.
-    top = nodes.where("depth <= 1").join(F.broadcast(root), "parent", "left")
+    first_two = nodes.where("depth <= 1").join(F.broadcast(root), "parent", "left")
     deeper = nodes.where("depth > 1").join(parents, "parent", "left")
     columns = [part.split()[0] for part in NODE_SCHEMA.split(", ")]
-    return top.select(columns).union(deeper.select(columns)), ends
+    return first_two.select(columns).union(deeper.select(columns)), ends
 
 
 def id_list_digests(ends: DataFrame) -> DataFrame:

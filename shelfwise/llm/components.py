@@ -4,8 +4,9 @@ The links are rewritten by alternating two steps until every component is a
 star around its smallest node. The large-star step hangs each node's larger
 neighbours on the smallest node it knows; the small-star step does the same for
 its smaller neighbours. Both need only a minimum per node, which Spark combines
-before the shuffle, and a join that adaptive execution can split when one node
-has very many links.
+before the shuffle, and a join. The minimums are stored before the join: adaptive
+execution can then split the links of a node that has very many, which it cannot
+right after an aggregation on the join key.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from shelfwise.sources.storage import checkpoint
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    smallest = checkpoint(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
     return (both.where("b > a").join(smallest, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = checkpoint(links.groupBy("a").agg(F.min("b").alias("m")))
     moved = (links.join(smallest, "a").where("b > m")
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return moved.union(smallest).distinct()

@@ -226,9 +226,18 @@ def predict_language(model: LanguageModel, text: str | Column) -> Column:
     return predict(F.col(text) if isinstance(text, str) else text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that get a language, however low its score, all
-    columns kept. Null texts and texts without a letter go."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text",
+                    label_column: str | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, however low its score.
+
+    Null texts and texts without a letter go. Rows with a null ``label_column`` get the
+    predicted language there; all other columns stay as they are. A model without labels
+    predicts nothing, so every text with a letter stays, unlabelled.
+    """
+    if not model.labels:
+        return docs.where(F.col(text_column).rlike(r"\p{L}"))
     found = free_name(docs, "language")
-    return (docs.withColumn(found, predict_language(model, text_column))
-            .where(F.col(found)["lang_pred"] != UNDETERMINED).drop(found))
+    kept = docs.withColumn(found, predict_language(model, text_column)["lang_pred"]).where(F.col(found) != UNDETERMINED)
+    if label_column is not None:
+        kept = kept.withColumn(label_column, F.coalesce(label_column, found))
+    return kept.drop(found)

@@ -20,9 +20,34 @@ def trailing_window(week: Column, wb: str, weeks: int) -> Column:
     return week.between(F.date_sub(end, 7 * (weeks - 1)), end)
 
 
+#: Scheme, user name and host, then the path up to a query or fragment.  As browsers
+#: do, this accepts spaces, bars, quotes, bad escapes and underscores in hosts.
+URL_PARTS = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
+
+
+def _url_part(url: Column, group: int) -> Column:
+    return F.nullif(F.regexp_extract(url, URL_PARTS, group), F.lit(""))
+
+
+def url_host_as_written(url: Column) -> Column:
+    """Host of a URL in its own case, NULL when it has none."""
+    return _url_part(url, 1)
+
+
 def url_host(url: Column) -> Column:
-    """Lower-cased host of a URL, NULL when it has none or does not parse."""
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    """Lower-cased host of a URL, NULL when it has none."""
+    return F.lower(url_host_as_written(url))
+
+
+def url_path(url: Column) -> Column:
+    """Path of a URL that names a host, NULL when it is empty."""
+    return _url_part(url, 2)
+
+
+def url_parameter(url: Column, name: str) -> Column:
+    """The first value of a query parameter as it stands in the URL, NULL when absent."""
+    pattern = rf"^[^?#]*\?(?:[^#]*?&)??{name}=([^&#]*)"
+    return F.when(url.rlike(pattern), F.regexp_extract(url, pattern, 1))
 
 
 def site_name(url: Column, suffix: str = WIKI_HOST_SUFFIX) -> Column:

@@ -51,11 +51,10 @@ def page_links(url: str, html: str) -> Iterator[tuple]:
 # --- wiki search, categories and articles ---------------------------------------
 
 def result_links(url: str, html: str) -> Iterator[tuple]:
-    """(hits, hrefs): the ``a.result-link`` elements with an href on a page."""
+    """(hrefs,): those of the ``a.result-link`` elements on a page."""
     root = parse_html(html)
-    hrefs = [a.attrs["href"] for a in root.find_all(
-        "a", lambda e: e.has_class("result-link") and "href" in e.attrs)]
-    yield len(hrefs), hrefs
+    yield ([a.attrs["href"] for a in root.find_all(
+        "a", lambda e: e.has_class("result-link") and "href" in e.attrs)],)
 
 
 # A category link naming a character or gallery category.
@@ -103,6 +102,15 @@ def _article_title(root: Element) -> Element | None:
     return root.find("h1", lambda e: e.has_class("page-header__title"))
 
 
+def _article_body(root: Element) -> Element:
+    body = root.find("div", lambda e: e.get("id") == "WikiaArticle")
+    if body is None:
+        body = root.find("div", lambda e: e.has_class("WikiaArticle"))
+    if body is None:
+        raise Reject("article without body")
+    return body
+
+
 def article_images(url: str, html: str) -> Iterator[tuple]:
     """(page_name, pos, src): images of an article body in document order.
 
@@ -112,11 +120,7 @@ def article_images(url: str, html: str) -> Iterator[tuple]:
     title = _article_title(root)
     if title is None:
         return
-    body = root.find("div", lambda e: e.get("id") == "WikiaArticle")
-    if body is None:
-        body = root.find("div", lambda e: e.has_class("WikiaArticle"))
-    if body is None:
-        raise Reject("article without body")
+    body = _article_body(root)
     name = title.text().strip()
     pos = 0
     for img in body.find_all("img"):
@@ -129,6 +133,18 @@ def article_images(url: str, html: str) -> Iterator[tuple]:
             yield name, pos, src
 
 
+def article_text(url: str, html: str) -> Iterator[tuple]:
+    """(page_name, text): title and body text of an article.  Every tag breaks
+    the text into another line, and scripts are left out."""
+    root = parse_html(html)
+    title = _article_title(root)
+    if title is None:
+        return
+    body = _article_body(root)
+    pieces = [t for el in (body, *body.iter()) if el.tag != "script" for t in el.texts()]
+    yield title.text().strip(), "\n".join(pieces)
+
+
 def article_sources(url: str, html: str) -> Iterator[tuple]:
     """(src,): every img src on an article page (one with a title heading)."""
     root = parse_html(html)
@@ -275,9 +291,10 @@ def vehicle_record(url: str, html: str) -> Iterator[tuple]:
 def property_record(url: str, html: str) -> Iterator[tuple]:
     """(address, labels, values) of a realty property page.
 
-    Labels are the first child div texts of every PropDetailItem (colons
-    removed), values the second child div texts; pairing stops at the
-    shorter list and a repeated label keeps its last value."""
+    The label of a PropDetailItem is the text of its first child div (colons
+    removed), the value that of its second, where it has one.  The i-th label
+    goes with the i-th value; pairing stops at the shorter list and a repeated
+    label keeps its last value."""
     root = parse_html(html)
     box = by_id(root, "ia_address")
     if box is None:
@@ -292,9 +309,9 @@ def property_record(url: str, html: str) -> Iterator[tuple]:
     for item in root.find_all(pred=lambda e: e.get("id") == "PropDetailItem"):
         divs = item.child_elements("div")
         if divs:
-            labels.extend(t.replace(":", "") for t in divs[0].texts())
+            labels.append(divs[0].text().replace(":", ""))
         if len(divs) > 1:
-            values.extend(divs[1].texts())
+            values.append(divs[1].text())
     details: dict[str, str] = {}
     for k, v in zip(labels, values):
         details[k] = v
@@ -311,13 +328,16 @@ def element_rule(tag: str | None = None, attrs: dict[str, str] | None = None,
     Elements are matched by ``tag``, exact attribute values (``attrs``),
     attribute regular expressions searched anywhere in the value
     (``attr_patterns``) and a class token.  ``within`` (the same keywords)
-    picks the first container to search in.  ``value`` is 'text' (all text,
+    describes the containers to search: an element counts once, however many
+    of them hold it.  ``value`` is 'text' (all text,
     trimmed), 'own_text' (direct text nodes joined) or an attribute name;
     elements lacking that attribute are skipped.  ``first`` keeps only the
     first match.  Positions count yielded values from 1 in document order."""
     compiled = {k: re.compile(v) for k, v in (attr_patterns or {}).items()}
 
-    def matches(el: Element) -> bool:
+    in_container = element_rule(**within).selects if within else None
+
+    def selects(el: Element) -> bool:
         if tag is not None and el.tag != tag:
             return False
         for k, v in (attrs or {}).items():
@@ -326,19 +346,13 @@ def element_rule(tag: str | None = None, attrs: dict[str, str] | None = None,
         for k, pattern in compiled.items():
             if k not in el.attrs or not pattern.search(el.attrs[k]):
                 return False
-        return class_token is None or el.has_class(class_token)
-
-    container_rule = element_rule(**within) if within else None
+        if class_token is not None and not el.has_class(class_token):
+            return False
+        return in_container is None or any(map(in_container, el.ancestors()))
 
     def rule(url: str, html: str) -> Iterator[tuple]:
-        root = parse_html(html)
-        scope = root
-        if container_rule is not None:
-            scope = container_rule.find_first(root)
-            if scope is None:
-                return
         pos = 0
-        for el in scope.find_all(pred=matches):
+        for el in parse_html(html).find_all(pred=selects):
             if value == "text":
                 out = el.text().strip()
             elif value == "own_text":
@@ -352,5 +366,5 @@ def element_rule(tag: str | None = None, attrs: dict[str, str] | None = None,
             if first:
                 return
 
-    rule.find_first = lambda root: root.find(pred=matches)
+    rule.selects = selects
     return rule

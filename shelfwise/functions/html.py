@@ -75,6 +75,13 @@ class Element:
              pred: Callable[[Element], bool] | None = None) -> Element | None:
         return next(self.find_all(tag, pred), None)
 
+    def ancestors(self) -> Iterator[Element]:
+        """The elements around this one, from the inside out."""
+        el = self.parent
+        while el is not None:
+            yield el
+            el = el.parent
+
     def child_elements(self, tag: str | None = None) -> list[Element]:
         return [c for c in self.children
                 if isinstance(c, Element) and (tag is None or c.tag == tag)]

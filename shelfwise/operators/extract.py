@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import extractors as ex
-from shelfwise.functions.columns import (full_size_url, image_format, link_kind, site_name,
-                                         url_host)
+from shelfwise.functions.columns import (full_size_url, image_format, link_kind, site_name, url_host,
+                                         url_host_as_written, url_parameter, url_path)
 
 OK_STATUS = 200
 SEARCH_PREFIX = "https://search.wikihub.example/wiki/Special:SearchCommunity?"
@@ -33,7 +33,7 @@ INDEX_PAGE_SUFFIXES = ("index.php?title=Special%3ACategories&from=character",
                        "index.php?title=Special%3ACategories&from=gallery")
 # Words that mark a discovered host as not a wiki site.
 BLOCKED_HOST_WORDS = ("www", "community-search", "anime-database")
-WIKI_ROOT_PATTERN = r"^https://([^/]+)\.wikihub\.example/$"
+WIKI_ROOT_PATTERN = r"^https://([^/]+)\.wikihub\.example/\z"
 SPRITE_START_PATH = "/dex-bw/001.shtml"
 
 VEHICLE_FIELDS = [
@@ -285,27 +285,25 @@ def search_terms(pages: DataFrame) -> DataFrame:
     """(url, term, page_no) for every fetched search URL."""
     url = F.col("url")
     return search_pages(pages).select(
-        "url", F.try_parse_url(url, F.lit("QUERY"), F.lit("query")).alias("term"),
-        F.try_parse_url(url, F.lit("QUERY"), F.lit("page")).try_cast("int").alias("page_no"))
+        "url", url_parameter(url, "query").alias("term"),
+        url_parameter(url, "page").try_cast("int").alias("page_no"))
 
 
 def result_hits(pages: DataFrame) -> DataFrame:
-    """(page_id, url, hits, hrefs) for every successful search page fetch."""
+    """(page_id, url, hrefs) of the result links of every successful search page fetch."""
     extracted = run_extractor(successful(search_pages(pages)), ex.result_links,
-                              [("hits", T.LongType()),
-                               ("hrefs", T.ArrayType(T.StringType()))])
+                              [("hrefs", T.ArrayType(T.StringType()))])
     return records(extracted)
 
 
-def wiki_roots(hrefs: DataFrame, col: str = "href",
-               blocked: Iterable[str] = BLOCKED_HOST_WORDS) -> DataFrame:
-    """Keep hrefs that are exactly a wiki site root whose host part holds no
+def is_wiki_root(href: Column, blocked: Iterable[str] = BLOCKED_HOST_WORDS) -> Column:
+    """Whether an href is exactly a wiki site root whose host part holds no
     blocked word (anywhere) and no slash."""
-    name = F.regexp_extract(F.col(col), WIKI_ROOT_PATTERN, 1)
-    cond = F.col(col).rlike(WIKI_ROOT_PATTERN)
+    name = F.regexp_extract(href, WIKI_ROOT_PATTERN, 1)
+    cond = href.rlike(WIKI_ROOT_PATTERN)
     for word in blocked:
         cond = cond & ~name.contains(word)
-    return hrefs.where(cond)
+    return cond
 
 
 def discover_sites(pages: DataFrame, kept_pages: DataFrame | None = None) -> DataFrame:
@@ -315,17 +313,19 @@ def discover_sites(pages: DataFrame, kept_pages: DataFrame | None = None) -> Dat
     if kept_pages is not None:
         hits = hits.join(kept_pages.select("url"), "url", "left_semi")
     hrefs = hits.select(F.explode("hrefs").alias("href"))
-    return wiki_roots(hrefs).select(F.col("href").alias("url")).distinct()
+    return hrefs.where(is_wiki_root(F.col("href"))).select(F.col("href").alias("url")).distinct()
 
 
 def stop_at_empty_page(pages: DataFrame, pages_deep: int = 100) -> DataFrame:
     """Per search term, the result pages 1..k-1 before the first page k
-    without hits (a page never fetched or only failed has none); pages
-    1..pages_deep-1 are considered."""
+    without hits; pages 1..pages_deep-1 are considered.  Hits are the links to
+    wiki sites that are not blocked, repeats included; of several fetches the
+    one with most counts.  A page never fetched or only failed has none."""
     terms = search_terms(pages).where(F.col("term").isNotNull()).select("term").distinct()
     grid = terms.select("term", F.explode(F.sequence(F.lit(1), F.lit(pages_deep - 1)))
                         .alias("page_no"))
-    hits = (result_hits(pages).join(search_terms(pages), "url")
+    found = result_hits(pages).withColumn("hits", F.size(F.filter("hrefs", lambda href: is_wiki_root(href))))
+    hits = (found.join(search_terms(pages).distinct(), "url")
             .groupBy("term", "page_no").agg(F.max("hits").alias("hits")))
     full = grid.join(hits, ["term", "page_no"], "left").withColumn(
         "hits", F.coalesce(F.col("hits"), F.lit(0)).cast("long"))
@@ -339,12 +339,12 @@ def stop_at_empty_page(pages: DataFrame, pages_deep: int = 100) -> DataFrame:
 def sites_by_term(pages: DataFrame, terms: Iterable[str], pages_deep: int = 100) -> DataFrame:
     """(term, url, first_page): the wiki sites that each given search term finds on its
     result pages before the first empty one, and the first page showing each."""
-    query = F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit("query"))
+    query = url_parameter(F.col("url"), "query")
     asked = search_pages(pages).where(query.isin(*{t.replace(" ", "_") for t in terms}))
     kept = (search_terms(asked).distinct()
             .join(stop_at_empty_page(asked, pages_deep).select("term", "page_no"), ["term", "page_no"]))
     hrefs = result_hits(asked).join(kept, "url").select("term", "page_no", F.explode("hrefs").alias("href"))
-    return (wiki_roots(hrefs).groupBy("term", F.col("href").alias("url"))
+    return (hrefs.where(is_wiki_root(F.col("href"))).groupBy("term", F.col("href").alias("url"))
             .agg(F.min("page_no").alias("first_page")))
 
 
@@ -373,8 +373,7 @@ def category_member_pages(pages: DataFrame) -> DataFrame:
 def category_members(pages: DataFrame) -> DataFrame:
     """Distinct (site, src, dst) edges of the category graph."""
     rows = records(category_member_pages(pages))
-    site = F.concat(F.lit("https://"), F.try_parse_url(F.col("url"), F.lit("HOST")),
-                    F.lit("/"))
+    site = F.concat(F.lit("https://"), url_host_as_written(F.col("url")), F.lit("/"))
     return rows.select(site.alias("site"), F.col("url").alias("src"), "dst").distinct()
 
 
@@ -417,8 +416,8 @@ def article_sources(pages: DataFrame) -> DataFrame:
 def sprite_manifest(pages: DataFrame) -> DataFrame:
     """(host, page_path, image_url, file_name) for every index entry listed on
     a sprite site's start page whose stored entry page shows a sprite."""
-    ok = successful(pages).withColumn("host", F.try_parse_url(F.col("url"), F.lit("HOST")))
-    start = ok.where(F.try_parse_url(F.col("url"), F.lit("PATH")) == SPRITE_START_PATH)
+    ok = successful(pages).withColumn("host", url_host_as_written(F.col("url")))
+    start = ok.where(url_path(F.col("url")) == SPRITE_START_PATH)
     entries = records(run_extractor(start, ex.sprite_entries, [("page_path", T.StringType())],
                                     keep=("page_id", "url", "host")))
     entries = entries.select("host", "page_path").distinct()

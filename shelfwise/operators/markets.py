@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import trailing_window
@@ -209,6 +209,50 @@ def weekly_market_totals(latest: DataFrame) -> DataFrame:
                  F.sum("glance_views").cast("long").alias("glance_views")))
 
 
+def facts_as_known(facts: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Weekly market totals as they were known at the start of each of ``dates``.
+
+    A statement of a week holds from its load until the next one, so it counts on a
+    run of the dates.  It is added where that run starts and taken off where it ends;
+    adding up these changes per market and week gives the totals of every date.  The
+    work thus depends on the number of statements, not on how many dates see them.
+    Repeated dates count once."""
+    days = sorted(set(dates))
+    if not days:
+        raise ValueError("at least one date is needed")
+    asked = F.array(*(F.to_date(F.lit(d)) for d in days))
+
+    def dates_up_to(moment: Column) -> Column:
+        return F.size(F.filter(asked, lambda d: d.cast("timestamp_ntz") <= moment))
+
+    key = ["asin", "tld", "week_beginning"]
+    figures = ["sales_1p", "sales_3p", "units_1p", "units_3p", "glance_views"]
+    best = F.max(F.struct(*figures)).alias("m")
+    stated = facts.withColumn("tld", F.lower("tld")).groupBy(*key, "loaded_at").agg(best)
+    until = F.lead("loaded_at").over(Window.partitionBy(*key).orderBy("loaded_at"))
+    held = stated.select(*key, "m.*", dates_up_to(F.col("loaded_at")).alias("start"),
+                         F.when(until.isNull(), len(days)).otherwise(dates_up_to(until)).alias("end")).where("start < end")
+    changes = held.select("tld", "week_beginning", *figures, F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("sign")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("sign")))).alias("c"))
+    market = ["tld", "week_beginning"]
+    # Per figure also how many known rows have it: a sum over none of them is NULL.
+    steps = changes.groupBy(*market, "c.at").agg(
+        F.sum("c.sign").alias("products"), *(F.sum(F.col(f) * F.col("c.sign")).alias(f) for f in figures),
+        *(F.sum(F.when(F.col(f).isNotNull(), F.col("c.sign"))).alias(f"n_{f}") for f in figures))
+    by_date = Window.partitionBy(*market).orderBy("at")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kinds = {"sales_1p": "decimal(18,2)", "sales_3p": "decimal(18,2)"}
+    totals = steps.select(
+        *market, "at", F.coalesce(F.lead("at").over(by_date), F.lit(len(days))).alias("next"),
+        F.sum("products").over(so_far).alias("products"),
+        *(F.when(F.sum(f"n_{f}").over(so_far) > 0, F.sum(f).over(so_far)).cast(kinds.get(f, "long")).alias(f)
+          for f in figures))
+    return totals.where("products > 0 AND at < next").select(
+        F.explode(F.slice(asked, F.col("at") + 1, F.col("next") - F.col("at"))).alias("as_of"),
+        *market, "products", *figures)
+
+
 def client_weekly_report(accounts: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
     """Per client and week, the sales of its catalogue in its own market and their
     share of that market's sales (NULL where the market sold nothing).

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import full_size_url as full_size
 from shelfwise.functions.columns import image_format as format_of
 from shelfwise.functions.columns import site_name as short_site_name
+from shelfwise.functions.columns import url_host
 from shelfwise.operators import assets as asset_ops
 from shelfwise.operators import extract as X
-from shelfwise.operators import graph
+from shelfwise.operators import graph, recrawl, search
 from shelfwise.sources import ledger as ledger_src
 from shelfwise.sources.storage import checkpoint
 from shelfwise.sources.tables import read_table
@@ -231,6 +232,31 @@ def site_image_inventory(spark: SparkSession, root: str) -> DataFrame:
                                           read_table(spark, root, "image_blobs"))
 
 
+def site_search(spark: SparkSession, root: str) -> DataFrame:
+    """For every article title, the ten articles of its site that match it best."""
+    return search.site_search(_pages(spark, root))
+
+
+def recrawl_schedule(spark: SparkSession, root: str, now: str) -> DataFrame:
+    """When each stored page is worth fetching again, and whether that is before ``now``."""
+    return recrawl.recrawl_schedule(_pages(spark, root), now)
+
+
+def page_authority(spark: SparkSession, root: str) -> DataFrame:
+    """How important each stored page is, judged by its host's own links."""
+    latest = checkpoint(X.latest_pages(_pages(spark, root)).withColumn("http_status", F.lit(200)))
+    pages = latest.select(url_host(F.col("url")).alias("host"), "url", "page_id").where("host IS NOT NULL")
+    links = (X.resolve_urls(latest).join(pages, "page_id")
+             .select("host", F.col("url").alias("src"), F.col("link").alias("dst")).where("src <> dst")
+             .join(pages.select("host", F.col("url").alias("dst")), ["host", "dst"], "left_semi"))
+    return graph.page_authority(pages.select("host", "url"), links)
+
+
+def category_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Wiki categories that contain each other in a circle."""
+    return graph.category_cycles(classify_links(spark, root).where("kind = 'category'"))
+
+
 # --- Expected results as SQL (DuckDB) ----------------------------------------------------------
 
 URL_LEDGER_SQL = """

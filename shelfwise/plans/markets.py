@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import markets as ops
+from shelfwise.operators import series, tagging
 from shelfwise.sources.tables import read_table
 
 
@@ -86,6 +87,26 @@ def weekly_market_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.weekly_market_totals(latest_weekly_facts(spark, root))
 
 
+def facts_as_known(spark: SparkSession, root: str, dates: Sequence[str]) -> DataFrame:
+    """Weekly totals per market as they were known on each of ``dates``."""
+    return ops.facts_as_known(read_table(spark, root, "weekly_facts"), dates)
+
+
+def sales_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a product's sales moved to a lasting new level."""
+    return series.sales_breaks(latest_weekly_facts(spark, root))
+
+
+def forecast_weekly_sales(spark: SparkSession, root: str, last_week: str, weeks: int = 8) -> DataFrame:
+    """Expected weekly sales per product and market after ``last_week``."""
+    return series.forecast_weekly_sales(latest_weekly_facts(spark, root), last_week, weeks)
+
+
+def tag_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which tags go together in each market."""
+    return tagging.tag_rules(read_table(spark, root, "product_tags"))
+
+
 def client_weekly_report(spark: SparkSession, root: str) -> DataFrame:
     """Weekly sales of each client's catalogue in its market, with its market share."""
     return ops.client_weekly_report(read_table(spark, root, "client_accounts"),
@@ -214,3 +235,18 @@ SELECT s.*, CAST(COALESCE(s.sales_1p, 0) + COALESCE(s.sales_3p, 0) AS DOUBLE)
             / NULLIF(CAST(COALESCE(m.sales_1p, 0) + COALESCE(m.sales_3p, 0) AS DOUBLE), 0)
 FROM sold s JOIN ({WEEKLY_MARKET_TOTALS_SQL}) m
   ON m.tld = s.tld AND m.week_beginning = s.week_beginning"""
+
+
+FACTS_AS_KNOWN_SQL = """
+WITH dates AS (SELECT CAST(unnest(generate_series(DATE '2019-04-01', DATE '2023-07-01', INTERVAL 3 MONTH)) AS DATE)
+                      AS as_of),
+latest AS (SELECT as_of, f.* REPLACE (lower(tld) AS tld),
+                  ROW_NUMBER() OVER (PARTITION BY as_of, asin, lower(tld), week_beginning
+                                     ORDER BY loaded_at DESC, sales_1p DESC NULLS LAST, sales_3p DESC NULLS LAST,
+                                              units_1p DESC NULLS LAST, units_3p DESC NULLS LAST,
+                                              glance_views DESC NULLS LAST) AS rn
+           FROM weekly_facts f JOIN dates ON f.loaded_at < as_of)
+SELECT as_of, tld, week_beginning, COUNT(*) AS products, CAST(SUM(sales_1p) AS DECIMAL(18,2)) AS sales_1p,
+       CAST(SUM(sales_3p) AS DECIMAL(18,2)) AS sales_3p, CAST(SUM(units_1p) AS BIGINT) AS units_1p,
+       CAST(SUM(units_3p) AS BIGINT) AS units_3p, CAST(SUM(glance_views) AS BIGINT) AS glance_views
+FROM latest WHERE rn = 1 GROUP BY as_of, tld, week_beginning"""

@@ -180,3 +180,18 @@ def test_links_are_exactly_anchors_with_href(parts):
     got = [link for _, link in ex.page_links("https://h.example/", html)]
     want = [f"https://h.example/l{i}" for i, p in enumerate(parts) if p.startswith('<a href')]
     assert got == want
+
+
+def test_each_property_item_gives_one_label_and_one_value():
+    items = [("Lot<br>size:", "5 <b>acres</b>"), ("Beds:", "3"), ("Baths:", "2")]
+    html = '<div id="ia_address"><h1>1 Way</h1></div>' + "".join(
+        f'<div id="PropDetailItem"><div>{k}</div><div>{v}</div></div>' for k, v in items)
+    assert list(ex.property_record("u", html)) == [
+        ("1 Way", ["Lotsize", "Beds", "Baths"], ["5 acres", "3", "2"])]
+
+
+def test_every_matching_container_is_searched_and_elements_count_once():
+    html = ('<div class="box"><i>a</i><div class="box"><i>b</i></div></div><i>out</i>'
+            '<div class="box"><i>c</i></div>')
+    rule = ex.element_rule(tag="i", within={"tag": "div", "class_token": "box"})
+    assert list(rule("u", html)) == [(1, "a"), (2, "b"), (3, "c")]

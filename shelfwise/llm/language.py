@@ -19,8 +19,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text import free_name
-
 UNDETERMINED = "und"
 MULTIPLIERS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 SPACE = np.uint32(32)
@@ -227,17 +225,17 @@ def predict_language(model: LanguageModel, text: str | Column) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text",
-                    label_column: str | None = None) -> DataFrame:
+                    label_column: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose text has a language, however low its score.
 
-    Null texts and texts without a letter go. Rows with a null ``label_column`` get the
-    predicted language there; all other columns stay as they are. A model without labels
-    predicts nothing, so every text with a letter stays, unlabelled.
+    Null texts and texts without a letter go; these are the texts that
+    :func:`predict_language` leaves undetermined. Rows with a null ``label_column`` get the
+    predicted language there, and only their texts are looked at. A model without labels
+    predicts nothing, so these rows stay unlabelled. All other columns stay as they are.
     """
+    kept = docs.where(F.col(text_column).rlike(r"\p{L}"))
     if not model.labels:
-        return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    found = free_name(docs, "language")
-    kept = docs.withColumn(found, predict_language(model, text_column)["lang_pred"]).where(F.col(found) != UNDETERMINED)
-    if label_column is not None:
-        kept = kept.withColumn(label_column, F.coalesce(label_column, found))
-    return kept.drop(found)
+        return kept
+    unlabelled = F.when(F.col(label_column).isNull(), F.col(text_column))
+    predicted = F.nullif(predict_language(model, unlabelled)["lang_pred"], F.lit(UNDETERMINED))
+    return kept.withColumn(label_column, F.coalesce(label_column, predicted))

@@ -219,11 +219,18 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
     on_error='continue' good lines are appended; with 'abort' any bad line
     fails the load and nothing is appended.  Files recorded in the load
     history are skipped unless ``force``.  Returns one report row per file
-    loaded in this call."""
+    loaded in this call.
+
+    A load counts from the moment it is in the history; its finished data files
+    then move into the target one by one.  Each call first moves those that an
+    earlier one left behind, so a stop at any point neither loses a file nor
+    loads it twice."""
     if skip < 0:
         raise ValueError("skip must not be negative")
     if on_error not in ("continue", "abort"):
         raise ValueError("on_error must be 'continue' or 'abort'")
+    staging_root = f"{target_path.rstrip('/')}_staging"
+    _finish_loads(spark, staging_root, history_path, target_path)
     # Scans give a row's file in URL-encoded form, so counts are joined on that.
     listed = spark.createDataFrame(_list_files(spark, source_dir),
                                    "file_path string, encoded_name string, file_name string")
@@ -263,7 +270,7 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
         values = [F.coalesce(F.col(f.name), F.get(tokens, i).try_cast(f.dataType))
                   for i, f in enumerate(schema.fields)]
     load_id = uuid.uuid4().hex[:12]
-    staging = f"{target_path.rstrip('/')}_staging/{load_id}"
+    staging = f"{staging_root}/{load_id}"
     staged = materialize(
         parsed.select(*[v.alias(f.name) for v, f in zip(values, schema.fields)],
                       "encoded_name", good.alias("_good")),
@@ -283,12 +290,45 @@ def bulk_load_csv(spark: SparkSession, source_dir: str, target_path: str,
         if bad:
             raise LoadAbortedError(f"{bad} bad line(s); nothing was loaded")
     (staged.where(F.col("_good")).select(*[f.name for f in schema.fields])
-     .write.mode("append").parquet(target_path))
-    (report.select("file_path", "file_name", F.lit(load_id).alias("load_id"))
+     .write.parquet(f"{staging}/{READY}"))
+    # One file, so that the load is in the history with all its files or with none.
+    (report.select("file_path", "file_name", F.lit(load_id).alias("load_id")).coalesce(1)
      .write.mode("append").parquet(history_path))
+    _publish(spark, staging, load_id, target_path)
     return report.drop("file_path")
 
 
+#: Folder of a load's finished data files until they are in the target.
+READY = "ready"
+
+
+def _publish(spark: SparkSession, staging: str, load_id: str, target_path: str) -> None:
+    """Move a load's data files into the target, under names that only this load uses;
+    files that are there already stay as they are."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(target_path))
+    for source, _, name in _list_files(spark, f"{staging}/{READY}"):
+        goal = path(f"{target_path.rstrip('/')}/{load_id}-{name}")
+        if not fs.exists(goal) and not fs.rename(path(source), goal):
+            raise OSError(f"could not move {source} into {target_path}")
+
+
+def _finish_loads(spark: SparkSession, staging_root: str, history_path: str, target_path: str) -> None:
+    """Publish what loads in the history have left in their staging folders."""
+    if not path_exists(spark, history_path) or not path_exists(spark, staging_root):
+        return
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging_root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    left = [folder for status in fs.listStatus(path(staging_root))
+            if path_exists(spark, f"{staging_root}/{(folder := status.getPath().getName())}/{READY}")
+            and _list_files(spark, f"{staging_root}/{folder}/{READY}")]
+    if left:
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+        for row in history.where(F.col("load_id").isin(left)).select("load_id").distinct().collect():
+            _publish(spark, f"{staging_root}/{row.load_id}", row.load_id, target_path)
+
+
 def _skip_leading_lines(parsed: DataFrame, skip: int) -> DataFrame:
     """Drop the first ``skip`` records of every file.
 

@@ -141,3 +141,32 @@ def test_bulk_load_skips_several_header_lines(spark, tmp_path):
         spark, str(src), str(tmp_path / "t"), SCHEMA, str(tmp_path / "h"), skip=3).collect()}
     assert report == {"x.csv": (2, 0), "y.csv": (1, 0)}
     assert sorted(r.k for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("moved", [None, 0, 1])
+def test_a_stopped_bulk_load_loads_each_row_once(spark, tmp_path, monkeypatch, moved):
+    """A made-up stop before the load is recorded (None), or after some of its files moved."""
+    incoming, target, history = (str(tmp_path / d) for d in ("in", "target", "history"))
+    spark.range(0, 100, 1, 4).selectExpr("id", "id * 2 AS twice").write.option("header", True).csv(incoming)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("twice", T.LongType())])
+
+    def load():
+        return loading.bulk_load_csv(spark, incoming, target, schema, history)
+
+    publish, listed = loading._publish, loading._list_files
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def move_some(session, staging, load_id, path):
+        stopped.setattr(loading, "_list_files", lambda s, folder: listed(s, folder)[:moved])
+        publish(session, staging, load_id, path)
+        stop()
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loading, *(("materialize", stop) if moved is None else ("_publish", move_some)))
+        with pytest.raises(KeyboardInterrupt):
+            load()
+    load()
+    assert load().count() == 0
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == list(range(100))

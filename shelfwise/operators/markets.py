@@ -253,15 +253,29 @@ def facts_as_known(facts: DataFrame, dates: Sequence[str]) -> DataFrame:
         *market, "products", *figures)
 
 
+def client_products(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(client_id, asin, tld): what each active, external, undeleted client lists, once
+    each, with the client's market in lower case."""
+    clients = accounts.where(_external()).select(
+        F.col("id").alias("client_id"), F.lower("tld").alias("tld")).distinct()
+    return catalog.select("client_id", "asin").join(clients, "client_id").distinct()
+
+
+def product_sales(facts: DataFrame, last_week: str, weeks: int = 52) -> DataFrame:
+    """(tld, asin, sales): first- and third-party sales over the ``weeks`` weeks ending at
+    ``last_week``, by the latest statement of each week; missing figures count as 0."""
+    sold = F.coalesce("sales_1p", F.lit(0)) + F.coalesce("sales_3p", F.lit(0))
+    return (latest_weekly_facts(trailing_weeks(facts, last_week, weeks)).groupBy("tld", "asin")
+            .agg(F.sum(sold).cast("decimal(18,2)").alias("sales")))
+
+
 def client_weekly_report(accounts: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
     """Per client and week, the sales of its catalogue in its own market and their
     share of that market's sales (NULL where the market sold nothing).
 
     Clients are the active, external, undeleted accounts.  A product counts once
     per client however often it is listed, and fully for each client that lists it."""
-    clients = accounts.where(_external()).select(
-        F.col("id").alias("client_id"), F.lower("tld").alias("tld")).distinct()
-    products = catalog.select("client_id", "asin").join(clients, "client_id").distinct()
+    products = client_products(accounts, catalog)
     latest = latest_weekly_facts(facts)
     sold = (latest.join(products, ["asin", "tld"]).groupBy("client_id", "tld", "week_beginning")
             .agg(F.count(F.lit(1)).alias("products"), _sum_money("sales_1p"), _sum_money("sales_3p"),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import markets as ops
-from shelfwise.operators import series, tagging
+from shelfwise.operators import competitors, series, tagging
 from shelfwise.sources.tables import read_table
 
 
@@ -114,6 +114,15 @@ def client_weekly_report(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "weekly_facts"))
 
 
+def competing_products(spark: SparkSession, root: str, last_week: str) -> DataFrame:
+    """For each tagged product of a client, the five most similar products of others in
+    its market, with their sales in the year up to ``last_week``."""
+    listed = ops.client_products(read_table(spark, root, "client_accounts"),
+                                 read_table(spark, root, "catalog_listings"))
+    return competitors.competing_products(listed, read_table(spark, root, "product_tags"),
+                                          ops.product_sales(read_table(spark, root, "weekly_facts"), last_week))
+
+
 def approx_tag_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products per tag and market."""
     return ops.approx_tag_reach(read_table(spark, root, "product_tags"))
@@ -250,3 +259,30 @@ SELECT as_of, tld, week_beginning, COUNT(*) AS products, CAST(SUM(sales_1p) AS D
        CAST(SUM(sales_3p) AS DECIMAL(18,2)) AS sales_3p, CAST(SUM(units_1p) AS BIGINT) AS units_1p,
        CAST(SUM(units_3p) AS BIGINT) AS units_3p, CAST(SUM(glance_views) AS BIGINT) AS glance_views
 FROM latest WHERE rn = 1 GROUP BY as_of, tld, week_beginning"""
+
+COMPETING_PRODUCTS_SQL = f"""
+WITH listed AS (
+    SELECT DISTINCT c.client_id, lower(a.tld) AS tld, c.asin
+    FROM catalog_listings c JOIN client_accounts a ON a.id = c.client_id
+    WHERE a.client_active = 1 AND a.internal_client <> 1 AND a.deleted_at IS NULL),
+tags AS (SELECT DISTINCT lower(tld) AS tld, asin, tag FROM product_tags WHERE tag IS NOT NULL),
+sizes AS (SELECT tld, asin, COUNT(*) AS n FROM tags GROUP BY tld, asin),
+alike AS (
+    SELECT tld, asin, competitor, common / (a.n + b.n - common) AS likeness
+    FROM (SELECT a.tld, a.asin, b.asin AS competitor, COUNT(*) AS common
+          FROM tags a JOIN tags b ON a.tld = b.tld AND a.tag = b.tag GROUP BY ALL)
+    JOIN sizes a USING (tld, asin) JOIN sizes b ON b.tld = a.tld AND b.asin = competitor
+    WHERE common / (a.n + b.n - common) >= 0.5),
+sold AS (
+    SELECT tld, asin, SUM(COALESCE(sales_1p, 0) + COALESCE(sales_3p, 0)) AS sales
+    FROM ({LATEST_WEEKLY_FACTS_SQL}) WHERE week_beginning BETWEEN DATE '2022-01-03' AND DATE '2022-12-26'
+    GROUP BY tld, asin),
+placed AS (
+    SELECT l.client_id, l.tld, l.asin, competitor, likeness,
+           CAST(COALESCE(s.sales, 0) AS DECIMAL(18,2)) AS sales,
+           ROW_NUMBER() OVER (PARTITION BY l.client_id, l.tld, l.asin
+                              ORDER BY likeness DESC, COALESCE(s.sales, 0) DESC, competitor) AS place
+    FROM listed l JOIN alike USING (tld, asin)
+    LEFT JOIN sold s ON s.tld = l.tld AND s.asin = competitor
+    WHERE NOT EXISTS (FROM listed o WHERE o.client_id = l.client_id AND o.asin = competitor))
+SELECT client_id, tld, asin, place, competitor, likeness, sales FROM placed WHERE place <= 5"""

@@ -1,9 +1,9 @@
 r"""Chat records of many layouts to one marked-up format.
 
-A record's layout is recognised by its fingerprint, a hash of its nested field
-names. Each known fingerprint selects a declarative mapping to canonical turns
-of role and text, so one table may mix prompt and response pairs, instructions
-and message lists.
+A record's layout is recognised by its fingerprint, a hash of those of its nested
+field paths that any layout names. Each known fingerprint selects a declarative
+mapping to canonical turns of role and text, so one table may mix prompt and
+response pairs, instructions and message lists, with any other fields beside them.
 
 Turns are written as ``<turn>role<turn-text>text</turn>`` and a line break. A
 marker inside a role or text gets a backslash after its ``<``, and one that has
@@ -14,12 +14,11 @@ counting towards the training loss or not.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 OPEN, MIDDLE, CLOSE = "<turn>", "<turn-text>", "</turn>\n"
 TURNS_TYPE = "array<struct<role: string, text: string>>"
@@ -60,74 +59,93 @@ def _instruction(record: Column) -> Column:
                    F.struct(F.lit("assistant").alias("role"), _text(record, "output").alias("text")))
 
 
-#: Shapes of known records, field names in order, with their mappings.
+def _no_turns(record: Column) -> Column:
+    return F.array().cast(TURNS_TYPE)
+
+
+#: Paths of known records, in order, with their mappings. ``[].x`` stands for the field x
+#: of a list's items, and ``[]`` alone for a list without items.
 RECORD_LAYOUTS: dict[str, Callable[[Column], Column]] = {
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": _messages("messages", "role", "content"),
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": _messages("conversations", "from", "value"),
-    "OBJECT<completion, prompt>": _exchange(("user", "prompt"), ("assistant", "completion")),
-    "OBJECT<prompt, response>": _exchange(("user", "prompt"), ("assistant", "response")),
-    "OBJECT<prompt, response, system>":
-        _exchange(("system", "system"), ("user", "prompt"), ("assistant", "response")),
-    "OBJECT<answer, question>": _exchange(("user", "question"), ("assistant", "answer")),
-    "OBJECT<instruction, output>": _instruction,
-    "OBJECT<input, instruction, output>": _instruction,
+    "messages[].content, messages[].role": _messages("messages", "role", "content"),
+    "messages[]": _no_turns,
+    "conversations[].from, conversations[].value": _messages("conversations", "from", "value"),
+    "conversations[]": _no_turns,
+    "completion, prompt": _exchange(("user", "prompt"), ("assistant", "completion")),
+    "prompt, response": _exchange(("user", "prompt"), ("assistant", "response")),
+    "prompt, response, system": _exchange(("system", "system"), ("user", "prompt"), ("assistant", "response")),
+    "answer, question": _exchange(("user", "question"), ("assistant", "answer")),
+    "instruction, output": _instruction,
+    "input, instruction, output": _instruction,
 }
-#: Shapes of tables with one turn per row: the columns for order, role and text.
+#: Tables with one turn per row: the columns they have, and those for order, role and text.
 TURN_ROW_LAYOUTS = {
-    "OBJECT<role, text, turn>": ("turn", "role", "text"),
-    "OBJECT<content, role, turn>": ("turn", "role", "content"),
-    "OBJECT<message_index, role, text>": ("message_index", "role", "text"),
+    "role, text, turn": ("turn", "role", "text"),
+    "content, role, turn": ("turn", "role", "content"),
+    "message_index, role, text": ("message_index", "role", "text"),
 }
 
 
-def fingerprint(shape: str) -> int:
-    """The signed 64-bit hash of a shape, as ``record_fingerprint`` gives it."""
-    value = xxhash.xxh64_intdigest(shape.encode(), FINGERPRINT_SEED)
+def fingerprint(paths: str) -> int:
+    """The signed 64-bit hash of a layout's paths, as ``record_fingerprint`` gives it."""
+    value = xxhash.xxh64_intdigest(paths.encode(), FINGERPRINT_SEED)
     return value - (1 << 64) if value >> 63 else value
 
 
-def table_shape(schema: T.DataType) -> str:
-    """A schema's nested field names, sorted, in the notation of the layouts."""
-    if isinstance(schema, T.StructType):
-        inner = (f"{f.name}{': ' + deep if (deep := table_shape(f.dataType)) else ''}"
-                 for f in sorted(schema.fields, key=lambda f: f.name))
-        return f"OBJECT<{', '.join(inner)}>"
-    if isinstance(schema, T.ArrayType):
-        return f"ARRAY<{table_shape(schema.elementType)}>"
-    return ""
+def _known_paths(layouts: Iterable[str]) -> list[str]:
+    return sorted({path for layout in layouts for path in layout.split(", ")})
+
 
+def _has(record: Column, path: str) -> Column:
+    """Whether a variant has a field at a path, be it null."""
+    name, is_list, item = path.partition("[]")
+    if not is_list:
+        return F.try_variant_get(record, f"$.{name}", "variant").isNotNull()
+    items = F.try_variant_get(record, f"$.{name}", "array<variant>")
+    return F.exists(items, lambda i: _has(i, item[1:])) if item else F.size(items) == 0
 
-def record_fingerprint(record: Column) -> Column:
-    """Hash of the nested field names of a variant; types and values play no part."""
-    shape = F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT|ARRAY)[A-Z0-9_ ]+(?:\([0-9, ]*\))?", "")
-    return F.xxhash64(shape)
+
+def record_fingerprint(record: Column, layouts: Iterable[str] = tuple(RECORD_LAYOUTS)) -> Column:
+    """Hash of the nested field paths of a variant that any of ``layouts`` names; other
+    fields, types and values play no part."""
+    return F.xxhash64(F.concat_ws(", ", *(F.when(_has(record, p), F.lit(p)) for p in _known_paths(layouts))))
 
 
 def turns_of_json(record: str | Column,
                   layouts: dict[str, Callable[[Column], Column]] | None = None) -> Column:
     """The canonical turns of a JSON text column, by each record's own layout.
 
-    Null for null texts, for what is not JSON and for unknown layouts.
+    Null for null texts, for what is not JSON and for unknown layouts, which
+    ``unknown_layouts`` lists. A list without messages gives no turns.
     """
+    known = RECORD_LAYOUTS if layouts is None else layouts
     value = F.try_parse_json(F.col(record) if isinstance(record, str) else record)
-    shape = record_fingerprint(value)
+    found = record_fingerprint(value, known)
     turns = F.lit(None).cast(TURNS_TYPE)
-    for known, mapping in (RECORD_LAYOUTS if layouts is None else layouts).items():
-        turns = F.when(shape == fingerprint(known), mapping(value)).otherwise(turns)
+    for paths, mapping in known.items():
+        turns = F.when(found == fingerprint(paths), mapping(value)).otherwise(turns)
     return turns
 
 
+def unknown_layouts(records: DataFrame, column: str) -> DataFrame:
+    """``(shape, records)``: the nested field names of the JSON records that no layout
+    fits, with their number; a null shape counts texts that are not JSON."""
+    scalar = r"(?!OBJECT|ARRAY)[A-Z][A-Z0-9_ ]*(?:\([0-9, ]*\))?"
+    shape = F.regexp_replace(F.schema_of_variant(F.try_parse_json(column)), f"(?<=ARRAY)<{scalar}>|: {scalar}", "")
+    return (records.where(F.col(column).isNotNull() & turns_of_json(column).isNull())
+            .groupBy(shape.alias("shape")).agg(F.count("*").alias("records")))
+
+
 def turns_of_rows(rows: DataFrame, id_column: str) -> DataFrame:
     """``(id, turns)`` from a table with one turn per row, by the table's layout.
 
     Turns are in order of their number, null numbers last; equal numbers are
     ordered by role and text, and repeated rows stay. Rows with a null id form
-    one conversation.
+    one conversation. Columns that no layout names are ignored.
     """
-    shape = table_shape(T.StructType([f for f in rows.schema.fields if f.name != id_column]))
+    shape = ", ".join(c for c in _known_paths(TURN_ROW_LAYOUTS) if c in rows.columns and c != id_column)
     known = {fingerprint(s): columns for s, columns in TURN_ROW_LAYOUTS.items()}
     if fingerprint(shape) not in known:
-        raise ValueError(f"no layout for a table like {shape}")
+        raise ValueError(f"no layout for a table with the columns {shape}")
     order, role, text = map(F.col, known[fingerprint(shape)])
     turn = F.struct(order.isNull().alias("unnumbered"), order.alias("turn"), role.alias("role"),
                     text.alias("text"))

@@ -30,7 +30,14 @@ class Rule(NamedTuple):
     confidence: float
 
 
-V = r"(?:version |v )?"
+V = r"(?:version |v ?)?"
+
+
+def _gnu(label: str, word: str, major: str, minor: str = "(?: 0)?") -> License:
+    """A licence by its initials and version: "GPL v3", "GPLv3", "GPL3" or "GPL-3.0"."""
+    return License(label, f"{word}|{word}v{major}|{word}{major}",
+                   rf"(?:gnu )?(?:{word} {V}{major}|{word}v?{major}){minor}(?: or later| only)?")
+
 
 LICENSES = [
     License("mit", "mit", r"mit(?: expat)?", "mit", r"opensource org licenses? mit",
@@ -53,8 +60,9 @@ LICENSES = [
             r"gnu org licenses (?:old licenses )?gpl 2 0"),
     License("gpl-1", "gnu", rf"gnu general public license {V}1(?: 0)?", r"gpl 1 0(?: only| or later)?"),
     License("gpl", "gnu", r"gnu general public license", "gpl", r"gnu org licenses gpl"),
-    License("gpl-3", "gplv3", r"gplv3"),
-    License("gpl-2", "gplv2", r"gplv2"),
+    _gnu("gpl-3", "gpl", "3"),
+    _gnu("gpl-2", "gpl", "2"),
+    License("gpl", "gpl", r"(?:gnu )?gpl"),
     License("lgpl-3", "gnu", rf"gnu lesser general public license {V}3(?: 0)?",
             r"lgpl 3 0(?: only| or later)?", r"gnu org licenses lgpl 3 0"),
     License("lgpl-2.1", "gnu", rf"gnu lesser general public license {V}2 1",
@@ -63,6 +71,11 @@ LICENSES = [
             r"lgpl 2 0(?: only| or later)?"),
     License("lgpl", "gnu", r"gnu (?:lesser|library) general public license", "lgpl",
             r"gnu org licenses lgpl"),
+    _gnu("lgpl-3", "lgpl", "3"),
+    _gnu("lgpl-2.1", "lgpl", "2", " 1"),
+    _gnu("lgpl-2", "lgpl", "2"),
+    License("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    _gnu("agpl-3", "agpl", "3"),
     License("agpl-3", "affero", rf"gnu affero general public license(?: {V}3(?: 0)?)?",
             r"agpl 3 0(?: only| or later)?", r"gnu org licenses agpl",
             ("remote network interaction", r"remote network interaction use with the gnu")),
@@ -86,15 +99,15 @@ LICENSES = [
     License("isc", "isc", r"isc", "isc", r"opensource org licenses? isc",
             ("permission to use copy modify and",
              r"permission to use copy modify and or distribute this software for any purpose")),
-    License("mpl-2.0", "mozilla", rf"mozilla public license {V}2(?: 0)?", "mpl 2 0",
+    License("mpl-2.0", "mozilla|mpl", rf"(?:mozilla public license|mpl) {V}2(?: 0)?", "mpl 2 0",
             r"mozilla org (?:en us )?mpl 2 0",
             ("subject to the terms of the mozilla",
              r"this source code form is subject to the terms of the mozilla public license")),
-    License("mpl-1.1", "mozilla", rf"mozilla public license {V}1 1", "mpl 1 1", r"mozilla org mpl 1 1"),
-    License("mpl", "mozilla", r"mozilla public license", "mpl", r"mozilla org mpl"),
-    License("epl-2.0", "eclipse", rf"eclipse public license {V}2(?: 0)?", "epl 2 0",
+    License("mpl-1.1", "mozilla|mpl", rf"(?:mozilla public license|mpl) {V}1 1", "mpl 1 1", r"mozilla org mpl 1 1"),
+    License("mpl", "mozilla|mpl", r"mozilla public license|mpl", "mpl", r"mozilla org mpl"),
+    License("epl-2.0", "eclipse|epl", rf"(?:eclipse public license|epl) {V}2(?: 0)?", "epl 2 0",
             r"eclipse org legal epl 2 0"),
-    License("epl-1.0", "eclipse", rf"eclipse public license {V}1(?: 0)?", "epl 1 0",
+    License("epl-1.0", "eclipse|epl", rf"(?:eclipse public license|epl) {V}1(?: 0)?", "epl 1 0",
             r"eclipse org legal epl v10"),
     License("edl-1.0", "eclipse", rf"eclipse distribution license(?: {V}1 0)?", None,
             r"eclipse org org documents edl v10"),
@@ -185,10 +198,20 @@ GRANT = (r"(?:licen[sc]ed|released|distributed|published|available|provided)"
          r" (?:to you )?(?:under|according to) (?:the )?(?:terms of (?:the )?)?")
 
 
+#: First words of identifiers that mean a licence wherever they stand with a version.
+PLAIN_FAMILIES = {"gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl", "odbl", "sspl", "busl", "bsd", "cc", "cc0"}
+#: Licences that others are often offered beside, as in "MIT or Apache-2.0".
+PARTNERS = ["mit", "apache 2 0", "bsd 3 clause", "gpl 2 0", "gpl 3 0", "mpl 2 0"]
+_JOINED = [f"{word} " if word else "" for word in ("", "and", "or")]
+BEFORE_PARTNER = f"(?= (?:{'|'.join(_JOINED[1:])})?(?:{'|'.join(PARTNERS)}) )"
+AFTER_PARTNER = "(?:" + "|".join(f"(?<= {p} {j})" for p in PARTNERS for j in _JOINED) + ")"
+
+
 def signature_rules(licenses: list[License] | None = None) -> list[Rule]:
-    """Up to five rules per licence, most telling first: its identifier in a
+    """Up to seven rules per licence, most telling first: its identifier in a
     file header, its web page, a sentence of its text, a grant that names it,
-    and its name beside the word licence."""
+    its name beside the word licence, and its identifier alone, if that is plain
+    enough, or beside another licence's."""
     rules = []
     for entry in LICENSES if licenses is None else licenses:
         label, name = entry.label, f"(?:{entry.name})"
@@ -204,4 +227,10 @@ def signature_rules(licenses: list[License] | None = None) -> list[Rule]:
                           f"{GRANT}{name}(?: licen[cs]e)?", 0.95))
         rules.append(Rule(f"{label}: name", label, 5, entry.keyword,
                           f"(?:{name} licen[cs]e|licen[cs]e {name})", 0.6))
+        if entry.identifier:
+            first = entry.identifier.split(" ", 1)[0]
+            if first in PLAIN_FAMILIES and " " in entry.identifier:
+                rules.append(Rule(f"{label}: version", label, 5, first, entry.identifier, 0.5))
+            rules.append(Rule(f"{label}: choice", label, 5, first,
+                              f"(?:{entry.identifier}){BEFORE_PARTNER}|(?={first} ){AFTER_PARTNER}(?:{entry.identifier})", 0.5))
     return rules + GENERAL_RULES

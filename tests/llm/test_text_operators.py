@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import chat, decontaminate, licenses, quality, tokens, urls
-from shelfwise.llm.license_rules import GRANT, Rule, signature_rules
+from shelfwise.llm.license_rules import AFTER_PARTNER, BEFORE_PARTNER, GRANT, Rule, signature_rules
 from shelfwise.llm.queries import URL_RULES, conversation_digests
 
 WORDS = ["alpha", "beta", "gamma", "delta", "É", "日本", "a1", "#x", "<b>", "mit", "under", "the", "license"]
@@ -148,6 +149,7 @@ def test_rules_run_only_behind_their_keyword():
     assert licenses.scan_text(b"a key word here", rules, {})["detections"][0]["first_word"] == 1
 
 
+@functools.cache
 def spellings(pattern: str) -> set[str]:
     """All texts that a pattern of words, ``(?:a|b)``, ``[ab]``, ``\\d`` and ``?`` matches."""
     pattern = re.sub(r"\[(.)(.)\]", r"(?:\1|\2)", pattern.replace(r"\d", "4"))
@@ -160,8 +162,14 @@ def spellings(pattern: str) -> set[str]:
 
 def test_every_spelling_of_every_rule_is_found():
     assert spellings(r"a(?: b|c)?[de]|f ?\d") == {"a bd", "a be", "acd", "ace", "ad", "ae", "f 4", "f4"}
-    missed = [(rule.name, text) for rule in signature_rules()
-              for text in spellings(f"(?:{rule.pattern.replace(GRANT, 'licensed under ')})")
+    examples = {GRANT: "licensed under ", BEFORE_PARTNER: " or mit", AFTER_PARTNER: "apache 2 0 "}
+
+    def plain(pattern: str) -> str:
+        for part, example in examples.items():
+            pattern = pattern.replace(part, example)
+        return f"(?:{re.sub(r'[(][?]=[^)]*[)]', '', pattern)})"
+
+    missed = [(rule.name, text) for rule in signature_rules() for text in spellings(plain(rule.pattern))
               if not licenses.scan_text(text.encode(), (rule,), {})["detections"]]
     assert missed == []
 
@@ -175,6 +183,37 @@ def test_license_spellings_in_one_word():
     assert {text: licenses.scan_text(text.encode(), rules, {})["detections"][0]["label"] for text in notices} == notices
 
 
+def test_short_license_names():
+    # Made-up notices.
+    notices = {"GPL-3.0 license": "gpl-3", "licensed under the GPL v3": "gpl-3", "under GPLv2 license": "gpl-2",
+               "GNU General Public License v3 license": "gpl-3", "the GNU GPL license": "gpl",
+               "LGPL-2.1 license": "lgpl-2.1", "released under the LGPL 3": "lgpl-3", "AGPL-3.0 license": "agpl-3",
+               "MPL 2.0 license": "mpl-2.0", "EPL-2.0 license": "epl-2.0", "CC BY-SA 4.0": "cc-by-sa",
+               "licensed under MIT and Apache-2.0": "apache-2,mit", "MIT/Apache-2.0": "apache-2,mit",
+               "Apache-2.0 OR MIT": "apache-2,mit", "BSD-3-Clause or GPL-2.0": "bsd-3-clause,gpl-2",
+               "a vim session at MIT, with ruby and zlib": "", "Apache 2.0 server": "", "GPL": "", "chapter cc by 4": ""}
+    rules = tuple(signature_rules())
+    assert {text: ",".join(sorted({d["label"] for d in licenses.scan_text(text.encode(), rules, {})["detections"]}))
+            for text in notices} == notices
+
+
+def test_phrase_places_match_plain_python(spark):
+    pick = random.Random(11)
+    parts = ["under the MIT license", "Apache license", "version 2", "CC BY", "NC", "cc", "by", "É", "x9", "permit"]
+    texts = [None, "", "...", "Cc-By-Nc " * 30_000, *("".join(
+        pick.choice(parts) + pick.choice([" ", "-", ", ", "\n", "é", "`"]) for _ in range(pick.randint(0, 40)))
+        for _ in range(200))]
+    rows = table(spark, texts).select("doc_id", licenses.scan_licenses("text").alias("scan"))
+    for row in rows.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
+                           re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id] or ""))
+        want = sorted((i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
+                      if words[i:i + len(phrase.split())] == phrase.split())
+        assert row.scan.n_words == len(words)
+        assert sorted((p.word, p.label) for p in row.scan.phrases) == want
+    assert table(spark, texts).limit(0).select(licenses.scan_licenses("text")).count() == 0
+
+
 @pytest.mark.parametrize("bound", [64 << 20, 60])
 def test_benchmark_hits_match_plain_python(spark, bound):
     pick = random.Random(7)
@@ -280,10 +319,18 @@ def test_records_of_mixed_layouts(spark):
         ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, [ask, say]),
         ({"instruction": "q", "input": "", "output": "a"}, [ask, say]),
         ({"instruction": "q", "input": "i", "output": None}, [("user", "q\n\ni"), ("assistant", None)]),
-        ({"other": 1}, None), (None, None),
+        ({"id": 7, "prompt": "q", "response": "a", "source": {"role": "x"}}, [ask, say]),
+        ({"messages": [{"role": "user", "content": "q", "name": "n"}, {"role": "assistant", "content": "a"}],
+          "id": None}, [ask, say]),
+        ({"messages": [{"role": "user", "content": "q"}, {"role": "assistant"}]}, [ask, ("assistant", None)]),
+        ({"messages": []}, []), ({"conversations": [], "id": 1}, []), ({"messages": ["q"]}, None),
+        ({"messages": None}, None), ({}, None), ([], None), ({"other": 1}, None), ({"other": "x"}, None), (None, None),
     ]
     rows = spark.createDataFrame([(i, None if r is None else json.dumps(r)) for i, (r, _) in enumerate(cases)]
-                                 + [(8, "not json")], "i int, record string")
+                                 + [(99, "not json")], "i int, record string")
     got = rows.select("i", chat.turns_of_json("record").alias("turns")).orderBy("i").collect()
     assert [None if r.turns is None else [tuple(t) for t in r.turns] for r in got] == [
         turns for _, turns in cases] + [None]
+    unknown = {r.shape: r.records for r in chat.unknown_layouts(rows, "record").collect()}
+    assert unknown == {"OBJECT<other>": 2, "OBJECT<messages: ARRAY>": 1, "OBJECT<messages>": 1, "OBJECT<>": 1,
+                       "ARRAY": 1, None: 1}

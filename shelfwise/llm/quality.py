@@ -171,7 +171,7 @@ def _gain(bad: float, good: float, bad_before: float, good_before: float) -> flo
 
 
 def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                label_column: str = "quality", cuts: int = 24, max_thresholds: int = 3,
+                label_column: str = "quality", cuts: int = 24,
                 min_precision: float = 0.95, min_rows: int = 5) -> list[Rule]:
     """Rules for bad rows (label 0) from ``text_statistics`` and labels.
 
@@ -206,7 +206,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_
     rules: list[Rule] = []
     rest = table
     while True:
-        grown = _grow(rest.where("NOT held_back"), values, binned, max_thresholds)
+        grown = _grow(rest.where("NOT held_back"), values, binned)
         pruned = _prune(rest.where("held_back"), grown, binned, min_precision, min_rows) if grown else ()
         if not pruned:
             break
@@ -215,11 +215,10 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_
     return rules
 
 
-def _grow(rows: DataFrame, values: dict[str, list[float]], binned: Callable[[Threshold], Column],
-          max_thresholds: int) -> Rule:
+def _grow(rows: DataFrame, values: dict[str, list[float]], binned: Callable[[Threshold], Column]) -> Rule:
     """Add the threshold with the best gain until none gains or no good row is left."""
     rule: list[Threshold] = []
-    while len(rule) < max_thresholds:
+    while True:
         # One row per feature and bin, however many rows there are.
         histogram = (rows.select("bad", "good", F.posexplode("bins").alias("place", "bin"))
                      .groupBy("place", "bin").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect())

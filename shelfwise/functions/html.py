@@ -156,6 +156,10 @@ class _TreeBuilder(HTMLParser):
                 self._pop_to(i)
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read <![anything]> as a comment; the tokenizer fails on words it does not know.
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         children = self.stack[-1].children
         if children and isinstance(children[-1], str):

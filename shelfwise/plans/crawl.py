@@ -15,7 +15,7 @@ from shelfwise.functions.columns import site_name as short_site_name
 from shelfwise.functions.columns import url_host
 from shelfwise.operators import assets as asset_ops
 from shelfwise.operators import extract as X
-from shelfwise.operators import graph, recrawl, search
+from shelfwise.operators import graph, recrawl, search, templates
 from shelfwise.sources import ledger as ledger_src
 from shelfwise.sources.storage import checkpoint
 from shelfwise.sources.tables import read_table
@@ -237,6 +237,16 @@ def site_search(spark: SparkSession, root: str) -> DataFrame:
     return search.site_search(_pages(spark, root))
 
 
+def page_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Menus, logos and notices that hosts repeat on their stored pages."""
+    return templates.page_templates(_pages(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The text of every stored page without what its host repeats on many pages."""
+    return templates.page_texts(_pages(spark, root))
+
+
 def recrawl_schedule(spark: SparkSession, root: str, now: str) -> DataFrame:
     """When each stored page is worth fetching again, and whether that is before ``now``."""
     return recrawl.recrawl_schedule(_pages(spark, root), now)

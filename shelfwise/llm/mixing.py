@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
-The mix is made of blocks of equally many words, one each unless told
-otherwise, so that the smallest sources get their share too. However many
-blocks there are, only a few per source are ranked. Sources get whole blocks by
+The mix is made of blocks of equally many words. They are as large as the
+smallest source allows, so that it gets its share too. However many blocks
+there are, only a few per source are ranked. Sources get whole blocks by
 Sainte-Laguë apportionment: the next block always goes to the highest quotient
 of votes and odd divisors 1, 3, 5, ..., which keeps every share as close to its
 target as whole blocks allow. Large sources are dealt over shards by a seeded
@@ -26,6 +26,8 @@ from shelfwise.sources.storage import checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SHARDS = 1024
 MIN_SHARD_WORDS = 1_000_000
+#: A block holds this many words at most, and this part of the smallest source's target.
+MAX_BLOCK_WORDS, BLOCK_PART = 1024, 1000
 #: Tables of up to this many rows are sent to all tasks; longer ones are joined by shuffle.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -69,6 +71,12 @@ def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFr
     return levels.withColumn("target", target).drop("limit", "level", "open")
 
 
+def block_size(targets: DataFrame) -> int:
+    """Words per block, so that rounding to whole blocks hardly changes any ``target`` above 0."""
+    smallest = targets.where("target > 0").agg(F.min("target")).first()[0]
+    return max(1, min(MAX_BLOCK_WORDS, int((smallest or 0) / BLOCK_PART)))
+
+
 def apportion_blocks(parts: DataFrame, block_words: int) -> DataFrame:
     """Add ``blocks`` to ``parts(source, shard, votes, ...)`` by highest quotients.
 
@@ -98,7 +106,7 @@ def apportion_blocks(parts: DataFrame, block_words: int) -> DataFrame:
 
 
 def _plan(docs: DataFrame, weights: DataFrame | list[float], id_column: str, text_column: str,
-          source_column: str, share: float, max_repeats: int, block_words: int,
+          source_column: str, share: float, max_repeats: int, block_words: int | None,
           seed: int) -> DataFrame:
     """Per row of ``docs``: id, size, its place ``row_hash``, its source's size and
     target, its shard, and the words taken."""
@@ -115,6 +123,7 @@ def _plan(docs: DataFrame, weights: DataFrame | list[float], id_column: str, tex
     targets = checkpoint(source_targets(weighted, share, max_repeats)
                          .withColumn("shards", F.greatest(shards, F.lit(1)))
                          .withColumnRenamed("source", "of_source").drop("weight"))
+    block_words = block_words or block_size(targets)
     dealt = (sized.join(_small(targets), F.col("source").eqNullSafe(F.col("of_source")))
              .withColumn("shard", F.pmod("row_hash", "shards")).drop("of_source"))
     parts = dealt.groupBy("source", "shard").agg(
@@ -144,14 +153,15 @@ def _row_hash(id_column: str, text_column: str, seed: int) -> Column:
 
 def mix_sources(docs: DataFrame, weights: DataFrame | list[float], id_column: str = "doc_id",
                 text_column: str = "text", source_column: str = "source", share: float = 1.5,
-                max_repeats: int = 2, block_words: int = 1, seed: int = 0) -> DataFrame:
+                max_repeats: int = 2, block_words: int | None = None, seed: int = 0) -> DataFrame:
     """How many words of each row the mix takes, repeats counted.
 
     ``weights`` are ``(source, weight)`` rows, or a list that is dealt in turn
     to the sources in order. The mix holds ``share`` times all words, split as
     ``source_targets`` says. Returns the id, ``source``, ``size``,
     ``source_size``, ``target`` and ``taken``, one row per row of ``docs``. No
-    row gives more than ``max_repeats`` times its size. The same rows and seed
+    row gives more than ``max_repeats`` times its size. Blocks hold ``block_words``
+    words, or as many as ``block_size`` finds. The same rows and seed
     give the same mix. A null source is a source of its own; null and wordless
     texts have size 0 and give nothing; an empty table gives no rows.
     """
@@ -162,7 +172,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | list[float], id_column: st
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | list[float], id_column: str = "doc_id",
                     text_column: str = "text", source_column: str = "source", share: float = 1.5,
-                    max_repeats: int = 2, block_words: int = 1, seed: int = 0) -> DataFrame:
+                    max_repeats: int = 2, block_words: int | None = None, seed: int = 0) -> DataFrame:
     """The mix itself: whole rows of ``docs``, repeated as often as they are taken.
 
     A row at the end of its shard's quota is taken when at least half of it is

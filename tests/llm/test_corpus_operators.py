@@ -128,6 +128,18 @@ def test_tiny_sources_get_their_share(spark):
     assert all(abs(r.taken - r.target) <= 1 for r in got.values())
 
 
+def test_blocks_are_as_large_as_the_smallest_source_allows(spark):
+    docs = spark.createDataFrame([(i, "w " * 5000, "ab"[i % 2]) for i in range(40)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    sources = docs.select("source").distinct()
+    assert [mixing.block_size(sources.selectExpr("source", f"{t} AS target")) for t in ("0", "1", "5500", "1e12")] == [
+        1, 1, 5, 1024]
+    got = mixing.mix_sources(docs, weights, share=0.5).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert {r.source: r.target for r in got} == {"a": 25_000, "b": 75_000}
+    assert all(r.taken % 25 == 0 and abs(r.taken - r.target) <= 25 for r in got)
+
+
 def test_mixed_documents_are_whole_rows(spark):
     docs = corpus(spark)
     mixed = mixing.mixed_documents(docs, [3.0, 1.0, 2.0], block_words=8)

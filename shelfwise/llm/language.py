@@ -11,7 +11,7 @@ probabilities.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -221,21 +221,37 @@ def predict_language(model: LanguageModel, text: str | Column) -> Column:
                 found.append((model.labels[best], float(chances[best])))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return predict(F.col(text) if isinstance(text, str) else text)
+    # Otherwise a filter on the result would have every text looked at twice.
+    return predict.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text",
-                    label_column: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, however low its score.
+                    label_column: str = "lang", languages: Collection[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, or is in one of ``languages``.
 
     Null texts and texts without a letter go; these are the texts that
-    :func:`predict_language` leaves undetermined. Rows with a null ``label_column`` get the
-    predicted language there, and only their texts are looked at. A model without labels
-    predicts nothing, so these rows stay unlabelled. All other columns stay as they are.
+    :func:`predict_language` leaves undetermined. With ``languages``, texts predicted to be in
+    another one go too, however low the score. Labels do not decide that, as they often name
+    the language of a site and not that of the text. Rows with a null ``label_column`` get the
+    predicted language there; without ``languages``, only their texts are looked at. All other
+    columns stay as they are.
+
+    A model without labels predicts nothing, so every text with a letter stays, and unlabelled
+    rows stay unlabelled. A model that knows other languages only is refused, as it would drop
+    every text.
     """
     kept = docs.where(F.col(text_column).rlike(r"\p{L}"))
     if not model.labels:
         return kept
-    unlabelled = F.when(F.col(label_column).isNull(), F.col(text_column))
-    predicted = F.nullif(predict_language(model, unlabelled)["lang_pred"], F.lit(UNDETERMINED))
-    return kept.withColumn(label_column, F.coalesce(label_column, predicted))
+    if languages is None:
+        looked_at = F.when(F.col(label_column).isNull(), F.col(text_column))
+    elif set(languages) & set(model.labels):
+        looked_at = F.col(text_column)
+    else:
+        raise ValueError(f"no text is labelled as {', '.join(languages)}, only as {', '.join(model.labels)}")
+    found = "_language"
+    kept = kept.withColumn(found, predict_language(model, looked_at)["lang_pred"])
+    if languages is not None:
+        kept = kept.where(F.col(found).isin(list(languages)))
+    return kept.withColumn(
+        label_column, F.coalesce(label_column, F.nullif(found, F.lit(UNDETERMINED)))).drop(found)

@@ -7,7 +7,10 @@ template, and what is left of a page is its own text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +70,21 @@ def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
         "host", "block", "element", "text", "pages", "host_pages")
 
 
+def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(page_id, url, text, template_chars) of pages with the ``blocks`` to leave out, a few
+    pages at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, X.PAGES_AT_ONCE):
+            pages, texts, taken = batch.slice(at, X.PAGES_AT_ONCE), [], []
+            for html, blocks in zip(pages.column("html").to_pylist(), pages.column("blocks").to_pylist(), strict=True):
+                whole = B.text_without(html, ())
+                texts.append(B.text_without(html, set(blocks)) if blocks else whole)
+                taken.append(len(whole) - len(texts[-1]))
+            yield pa.RecordBatch.from_arrays(
+                [pages.column("page_id"), pages.column("url"), pa.array(texts, pa.string()), pa.array(taken, pa.int64())],
+                ["page_id", "url", "text", "template_chars"])
+
+
 def page_texts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = 0.5) -> DataFrame:
     """(page_id, url, text, template_chars): the own text of every current page, without the
     templates of its host, and how many characters they took.
@@ -76,16 +94,10 @@ def page_texts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float =
 
     A host's templates go to its pages as one list.  As each is on ``min_share`` of the
     pages, there are at most 1 / ``min_share`` times as many as a page has blocks."""
-    @F.pandas_udf("struct<text: string, template_chars: bigint>")
-    def own_text(html: pd.Series, blocks: pd.Series) -> pd.DataFrame:
-        rows = []
-        for page, known in zip(html, blocks, strict=True):
-            text = B.text_without(page, () if known is None else set(known))
-            rows.append((text, len(B.text_without(page, ())) - len(text)))
-        return pd.DataFrame(rows, columns=["text", "template_chars"])
-
     # Stored, so that adaptive execution can split a host with very many pages.
     known = checkpoint(template_blocks(pages, min_pages, min_share).groupBy("host").agg(
         F.collect_set("block").alias("blocks")))
-    return (_current(pages).join(known, "host", "left")
-            .select("page_id", "url", own_text("html", "blocks").alias("own")).select("page_id", "url", "own.*"))
+    current = _current(pages).join(known, "host", "left")
+    schema = T.StructType([*current.select("page_id", "url").schema, T.StructField("text", T.StringType()),
+                           T.StructField("template_chars", T.LongType())])
+    return current.select("page_id", "url", "html", "blocks").mapInArrow(_own_texts, schema)

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import types as T
 
 from shelfwise.operators import extract as X
+from shelfwise.operators import templates
 
 PAGES = 3 * X.PAGES_AT_ONCE
 
@@ -36,3 +37,11 @@ def test_records_come_before_all_pages_of_a_batch_are_read():
     assert len(seen) == first.num_rows == X.PAGES_AT_ONCE
     everything = [first, *parts]
     assert [i for part in everything for i in part.column("page_id").to_pylist()] == list(range(PAGES))
+
+
+def test_texts_come_before_all_pages_of_a_batch_are_read():
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(PAGES)), "url": ["u"] * PAGES,
+                                        "html": ["<p>text</p>"] * PAGES, "blocks": pa.array([None] * PAGES, pa.list_(pa.int64()))})
+    parts = list(templates._own_texts(iter([batch])))
+    assert [part.num_rows for part in parts] == [X.PAGES_AT_ONCE] * 3
+    assert {row["text"] for part in parts for row in part.to_pylist()} == {"text"}

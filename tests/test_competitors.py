@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from shelfwise.operators import competitors
 from shelfwise.operators.competitors import competing_products
 from shelfwise.plans import markets
 from tests.helpers import assert_same, data_root
@@ -18,7 +19,9 @@ def test_competitors_in_stored_tables(spark, folder):
     assert assert_same(found, root, markets.COMPETING_PRODUCTS_SQL) > 100
 
 
-def test_clients_that_list_most_products_of_a_kind(spark):
+@pytest.mark.parametrize("many_tags", [1, 2, 10])
+def test_clients_that_list_most_products_of_a_kind(spark, monkeypatch, many_tags):
+    monkeypatch.setattr(competitors, "MANY_TAGS", many_tags)
     # Few kinds of products, so that a client's own ones take the first ranks of many.
     pick = random.Random(4)
     tags = {(tld, f"p{i:03}"): {*pick.choices("abcd", k=pick.randint(1, 3))} for tld in ("com", "de") for i in range(90)}
@@ -49,3 +52,12 @@ def test_no_tags_give_no_competitors(spark):
     tags = spark.createDataFrame([], "tld string, asin string, tag string")
     sales = spark.createDataFrame([("com", "a", 1)], "tld string, asin string, sales int")
     assert competing_products(listed, tags, sales).count() == 0
+
+
+def test_work_does_not_grow_with_the_number_of_similar_products(spark):
+    own = spark.createDataFrame([("com", ["a", "b"])], "tld string, tags array<string>")
+    sizes = set()
+    for n in (10, 500):
+        sets = own.union(spark.range(n).selectExpr("'com'", "array('a', 'b', concat('c', id))"))
+        sizes.add(competitors.near_groups(own, sets, 0.5).count())
+    assert len(sizes) == 1

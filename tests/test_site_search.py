@@ -68,6 +68,18 @@ def test_common_words_change_only_the_work(spark, common_docs):
     assert_found(found, plain_search(docs, queries, 3))
 
 
+def test_one_common_word_needs_few_of_its_articles(spark):
+    """Many articles with the common word, equal ones too, whose URLs are not in their order."""
+    texts = ["the " * (i % 7 + 1) + "end " * (i % 3) for i in range(200)] + ["the rare", "rare end"]
+    docs = [("a", f"u{i * 37 % 211:03}", t.split()) for i, t in enumerate(texts)]
+    queries = {("a", "the rare"), ("a", "end the rare"), ("a", "the end"), ("a", "the")}
+    stored = search.numbered(spark.createDataFrame(docs, "site string, page_url string, words array<string>"))
+    assert "page_url" not in search.word_index(stored).columns
+    for common_docs in (5, 150):
+        found = search.search(stored, spark.createDataFrame(sorted(queries), "site string, query string"), 10, common_docs)
+        assert_found(found, plain_search(docs, queries, 10))
+
+
 def test_words_end_at_tags_and_scripts_do_not_count(spark):
     # Made-up page with markup inside and between words.
     html = ('<h1 class="page-header__title"> Sea  Fort </h1><div id="WikiaArticle">Old<b>stone</b>s'

@@ -1,11 +1,10 @@
 """Exact top-k search by inner product over whole-number vectors.
 
-Vectors are dealt evenly over shards, and every shard keeps an inverted index: per
-dimension and sign, the vectors with such a weight. Queries are answered by MaxScore.
-The most that a dimension can add to a score splits a query's dimensions in two.
-Vectors that have only the non-essential ones cannot reach the k-th best score, so only
-the postings of the essential dimensions are traversed. The others are looked up for the
-vectors found there, and only as long as these can still compete. The shards' best are
+Vectors are dealt evenly over shards. Every shard keeps an inverted index: per dimension,
+the weights of all its vectors and the heaviest of them. Queries are answered by MaxScore,
+many at once. The most that a dimension can add to a score splits a query's dimensions in
+two. Only the essential ones are scored for all vectors, as one matrix product. The others
+are looked up for the vectors that can still be among the k best. The shards' best are
 merged in Spark.
 
 Shards are searched in rounds that double in size. Each round starts from the k-th best
@@ -24,8 +23,13 @@ from shelfwise.llm.vectors import as_matrix
 from shelfwise.session import new_run_dir
 from shelfwise.sources.storage import materialize
 
-#: Strongest dimensions, and vectors of each, scored first to get a k-th best score.
-SEED_DIMENSIONS, SEED_FACTOR = 8, 2
+#: Heaviest vectors of each dimension and sign that are scored first to get a k-th best score.
+SEEDS = 8
+#: Part of the k-th best score that the dimensions looked up later may add together.
+#: The smaller it is, the fewer vectors are looked up.
+LATER_SHARE = 0.25
+#: Scores held at once.
+BATCH_SCORES = 1 << 22
 
 
 class ShardIndex:
@@ -33,67 +37,92 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         self.ids, self.matrix = ids, matrix
-        # Per sign and dimension: rows with such a weight, heaviest first, and the weights' sizes.
-        self.postings = {sign: [self._posting(sign * column) for column in matrix.T] for sign in (1, -1)}
+        self.least, self.most = matrix.min(axis=0), matrix.max(axis=0)
+        by_weight = np.argsort(matrix, axis=0)
+        self.seeds = np.unique(np.concatenate([by_weight[:SEEDS], by_weight[-SEEDS:]]))
+
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int,
+               floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(places, ids, scores)``: for the query at each place the k best vectors with a
+        score of its floor or more, ties to smaller ids; rows with its own id are passed over."""
+        n_dimensions = self.matrix.shape[1]
+        queries = np.pad(queries[:, :n_dimensions], ((0, 0), (0, max(0, n_dimensions - queries.shape[1]))))
+        # Sums of whole numbers are exact as floats of enough bits, which multiply much faster.
+        reach = self._reach(queries, self.matrix)
+        exact = np.float32 if reach < 2 ** 23 else np.float64 if reach < 2 ** 52 else np.int64
+        matrix = self.matrix.astype(exact)
+        size = max(1, BATCH_SCORES // len(self.ids))
+        found = []
+        for at in range(0, len(queries), size):
+            part = slice(at, at + size)
+            places, rows, scores = self._search(own_ids[part], queries[part].astype(exact), matrix, k, floors[part])
+            found.append((places + at, self.ids[rows], scores.astype(np.int64)))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _search(self, own_ids, queries, matrix, k, floors):
+        seeds = self._scores(own_ids, queries, matrix[self.seeds], self.ids[self.seeds])
+        floors = np.maximum(floors, self._kth(seeds, k))
+        # What each dimension can add to a score, and what the weakest can add together.
+        gains = np.maximum(np.maximum(queries * self.least, queries * self.most), 0).astype(float)
+        order = np.argsort(gains, axis=1)
+        later = np.zeros(gains.shape, bool)
+        sums = np.cumsum(np.take_along_axis(gains, order, axis=1), axis=1)
+        np.put_along_axis(later, order, sums <= LATER_SHARE * floors[:, None], axis=1)
+
+        essential = np.flatnonzero((~later & (queries != 0)).any(axis=0))
+        # A dimension that some query needs is scored for all.
+        later[:, essential] = False
+        scores = self._scores(own_ids, queries[:, essential], matrix[:, essential], self.ids)
+        rest = np.where(later, gains, 0).sum(axis=1)
+        if not rest.any():
+            floors = np.maximum(floors, self._kth(scores, k))
+        # Limits are floats; larger whole numbers than these can hold get some room.
+        room = self._reach(queries, matrix) * 2.0 ** -45 if scores.dtype == np.int64 else 0
+        needed = (np.maximum(floors - rest, float(scores.min())) - room).astype(scores.dtype)
+        places, rows = np.nonzero(scores >= needed[:, None])
+        other = self.ids[rows] != own_ids[places]
+        places, rows = places[other], rows[other]
+        scores = scores[places, rows]
+        for d in np.flatnonzero((later & (queries != 0)).any(axis=0)):
+            scores = scores + queries[places, d] * matrix[rows, d]
+        high = scores >= floors[places] - room
+        places, rows, scores = places[high], rows[high], scores[high]
+        best = np.lexsort((self.ids[rows], -scores, places))
+        places, rows, scores = places[best], rows[best], scores[best]
+        kept = np.arange(len(places)) - np.searchsorted(places, places) < k
+        return places[kept], rows[kept], scores[kept]
+
+    @staticmethod
+    def _reach(queries: np.ndarray, matrix: np.ndarray) -> float:
+        """No score is further from zero than this."""
+        return float(np.abs(queries).sum(axis=1, dtype=float).max()) * float(np.abs(matrix).max(initial=0))
 
     @staticmethod
-    def _posting(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.flatnonzero(weights > 0)
-        rows = rows[np.argsort(-weights[rows], kind="stable")]
-        return rows, weights[rows]
-
-    def search(self, own_id, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(ids, scores)`` of the k best vectors with a score of ``floor`` or more, ties
-        to smaller ids; rows with the query's own id are passed over."""
-        query = np.pad(query[:self.matrix.shape[1]], (0, max(0, self.matrix.shape[1] - len(query))))
-        used = np.flatnonzero(query)
-        sizes, signs = np.abs(query[used]), np.sign(query[used])
-        same = [self.postings[s][d] for d, s in zip(used, signs, strict=True)]
-        bounds = np.array([n * w[0] if len(w) else 0 for n, (_, w) in zip(sizes, same, strict=True)], np.int64)
-        order = np.argsort(bounds, kind="stable")
-        floor = max(floor, self._first_floor(own_id, query, k, [same[i][0] for i in order[::-1]]))
-
-        totals = np.cumsum(bounds[order])
-        n_rest = int(np.searchsorted(totals, floor)) if floor > 0 else 0
-        scores = np.zeros(len(self.ids), np.int64)
-        found = np.full(len(self.ids), floor <= 0)
-        for i in order[n_rest:]:
-            rows, weights = same[i]
-            scores[rows] += sizes[i] * weights
-            found[rows] = True
-            rows, weights = self.postings[-signs[i]][used[i]]
-            scores[rows] -= sizes[i] * weights
-        rows = np.flatnonzero(found & (self.ids != own_id))
-        scores = scores[rows]
-        for at in range(n_rest - 1, -1, -1):
-            competitive = scores + totals[at] >= floor
-            rows, scores = rows[competitive], scores[competitive]
-            i = order[at]
-            scores = scores + query[used[i]] * self.matrix[rows, used[i]]
-        rows, scores = rows[scores >= floor], scores[scores >= floor]
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
-
-    def _first_floor(self, own_id, query: np.ndarray, k: int, strongest: list[np.ndarray]) -> float:
-        """The k-th best score among the heaviest vectors of the strongest dimensions."""
-        rows = [rows[:SEED_FACTOR * k + 1] for rows in strongest[:SEED_DIMENSIONS]]
-        rows = np.unique(np.concatenate(rows)) if rows else np.zeros(0, np.int64)
-        rows = rows[self.ids[rows] != own_id]
-        if len(rows) < k:
+    def _scores(own_ids, queries, matrix, ids) -> np.ndarray:
+        """Inner products; a query's own row gets less than any other."""
+        scores = queries @ matrix.T
+        scores[own_ids[:, None] == ids] = scores.min() - 1
+        return scores
+
+    @staticmethod
+    def _kth(scores: np.ndarray, k: int) -> np.ndarray | float:
+        """Each query's k-th best score, or no limit where its own row may be among the k."""
+        n = scores.shape[1]
+        if n <= k:
             return -np.inf
-        return float(np.partition(self.matrix[rows] @ query, len(rows) - k)[len(rows) - k])
+        kth = np.partition(scores, n - k, axis=1)[:, n - k].astype(float)
+        return np.where(kth > scores.min(), kth, -np.inf)
 
 
 def _search_shard(k: int):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(vectors) and len(queries):
-            index = ShardIndex(vectors["id"].to_numpy(), as_matrix(vectors["vector"]))
-            for query_id, query, floor in zip(queries["query_id"], as_matrix(queries["vector"]),
-                                              queries["floor"], strict=True):
-                ids, scores = index.search(query_id, query, k, -np.inf if pd.isna(floor) else floor)
-                found.append(pd.DataFrame({"query_id": query_id, "id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "id", "score"])
+        if not len(vectors) or not len(queries):
+            return pd.DataFrame(columns=["query_id", "id", "score"])
+        index = ShardIndex(vectors["id"].to_numpy(), as_matrix(vectors["vector"]))
+        query_ids = queries["query_id"].to_numpy()
+        places, ids, scores = index.search(query_ids, as_matrix(queries["vector"]), k,
+                                           queries["floor"].astype(float).fillna(-np.inf).to_numpy())
+        return pd.DataFrame({"query_id": query_ids[places], "id": ids, "score": scores})
     return search
 
 

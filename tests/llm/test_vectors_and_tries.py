@@ -122,6 +122,24 @@ def test_top_k_equals_scoring_every_vector(spark, rows, sizes):
     assert len(found) == min(5, rows - 1) * len(queries)
 
 
+@pytest.mark.parametrize(("weight", "filled"), [(60, 1.0), (60, 0.05), (1 << 20, 0.3), (1 << 28, 0.3)])
+def test_many_queries_at_once_equal_scoring_every_vector(monkeypatch, weight, filled):
+    """Dense and sparse vectors, weights too large for short floats, and given floors."""
+    monkeypatch.setattr(topk, "BATCH_SCORES", 7000)
+    choose = np.random.default_rng(6)
+    matrix = choose.integers(-weight, weight, (900, 30)) * (choose.random((900, 30)) < filled)
+    matrix[5:60] = matrix[4]
+    ids = choose.permutation(900)
+    scores = matrix[:40] @ matrix.T
+    scores[np.arange(40), np.arange(40)] = -1 << 62
+    want = [sorted(zip(-row, ids, strict=True))[:10] for row in scores]
+    for floors in (np.full(40, -np.inf), np.array([-row[9][0] for row in want], float)):
+        places, found, found_scores = topk.ShardIndex(ids, matrix).search(ids[:40], matrix[:40], 10, floors)
+        for place, row in enumerate(want):
+            at = places == place
+            assert list(zip(-found_scores[at], found[at], strict=True)) == row
+
+
 def test_top_k_of_empty_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert topk.top_k(empty, empty).count() == 0
